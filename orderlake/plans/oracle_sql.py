@@ -1,0 +1,68 @@
+"""Reference SQL (DuckDB dialect) stating what the order layers return.
+
+Tests run these over the source tables registered as views and compare them
+with the Spark jobs. ``parsed(c)`` spells out the time parse rule; the gold
+mean is rounded with integer arithmetic so halves go away from zero exactly.
+"""
+
+from __future__ import annotations
+
+from orderlake.functions.timestamps import TIME_TEXT_PATTERN
+
+
+def parsed(c: str) -> str:
+    """DuckDB expression for the time parse rule applied to column ``c``."""
+    return (
+        f"(CASE WHEN regexp_matches(trim({c}), '{TIME_TEXT_PATTERN}') "
+        f"THEN TRY_CAST(trim({c}) AS TIMESTAMP) END)"
+    )
+
+
+def rounded_mean(s: str, n: str) -> str:
+    """Mean ``s / n`` rounded to 2 decimals, halves away from zero; NULL when ``n`` is 0."""
+    return f"CAST(sign({s}) * ((200 * abs({s}) + {n}) // (2 * nullif({n}, 0))) AS DOUBLE) / 100"
+
+
+_TIMES = (
+    "order_purchase_timestamp",
+    "order_approved_at",
+    "order_delivered_carrier_date",
+    "order_delivered_customer_date",
+    "order_estimated_delivery_date",
+)
+
+BRONZE_CTE = f"""bronze AS (
+  SELECT *, strftime({parsed('order_purchase_timestamp')}, '%Y-%m-%d') AS ingestion_date
+  FROM shop_orders WHERE {parsed('order_purchase_timestamp')} IS NOT NULL
+)"""
+
+SILVER_CTE = f"""ranked AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY ingestion_date, order_id
+    ORDER BY order_status NULLS LAST, customer_id NULLS LAST, {", ".join(c + " NULLS LAST" for c in _TIMES)}
+  ) AS rn FROM bronze
+), silver AS (
+  SELECT order_id, customer_id, order_status,
+         {", ".join(parsed(c) + " AS " + c for c in _TIMES)},
+         ingestion_date
+  FROM ranked WHERE rn = 1 AND order_status IS NOT NULL
+)"""
+
+GOLD_CTE = f"""gold AS (
+  SELECT ingestion_date, order_status, count(order_id) AS total_orders,
+         {rounded_mean('sum(d)', 'count(d)')} AS avg_delivery_days
+  FROM (
+    SELECT *, date_diff('day', CAST(order_purchase_timestamp AS DATE),
+                        CAST(order_delivered_customer_date AS DATE)) AS d
+    FROM silver
+  ) GROUP BY ingestion_date, order_status
+)"""
+
+LAYERS = f"WITH {BRONZE_CTE}, {SILVER_CTE}, {GOLD_CTE}"
+
+# Bronze over every day of the source.
+BRONZE_ALL_DAYS_SQL = f"WITH {BRONZE_CTE} SELECT * FROM bronze"
+# Silver over every day of the source.
+SILVER_ALL_DAYS_SQL = f"WITH {BRONZE_CTE}, {SILVER_CTE} SELECT * FROM silver"
+# Gold over every day of the source: the flagship summary.
+GOLD_DAILY_SUMMARY_SQL = f"{LAYERS} SELECT * FROM gold"
