@@ -1,12 +1,20 @@
 """Column expressions: pure `Column -> Column` helpers evaluated inside the JVM."""
 
 from orderlake.functions.numeric import haversine_km, round_half_away, safe_ratio
-from orderlake.functions.text import fold_accents, normalize_category, tidy_text, title_key, upper_trim
+from orderlake.functions.text import (
+    fold_accents,
+    normalize_category,
+    tidy_text,
+    title_key,
+    trim_space,
+    upper_trim,
+)
 from orderlake.functions.timestamps import (
     calendar_days_between,
     day_text,
     delivery_days,
     hours_between,
+    month_text,
     parse_time,
     parses,
 )
@@ -18,6 +26,7 @@ __all__ = [
     "fold_accents",
     "haversine_km",
     "hours_between",
+    "month_text",
     "normalize_category",
     "parse_time",
     "parses",
@@ -25,5 +34,6 @@ __all__ = [
     "safe_ratio",
     "tidy_text",
     "title_key",
+    "trim_space",
     "upper_trim",
 ]

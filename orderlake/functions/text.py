@@ -61,3 +61,8 @@ def normalize_category(c: Column | str) -> Column:
 def upper_trim(c: Column | str) -> Column:
     """State codes and similar: trimmed and upper-cased; NULL stays NULL."""
     return F.upper(F.trim(_col(c)))
+
+
+def trim_space(c: Column | str) -> Column:
+    """Trim surrounding white space of any kind (spaces, tabs, line breaks); empty text stays empty."""
+    return F.regexp_replace(_col(c), _EDGE_SPACE, "")

@@ -38,7 +38,12 @@ def parses(c: Column | str) -> Column:
 
 def day_text(ts: Column | str) -> Column:
     """The calendar day of a ``timestamp_ntz`` as ``yyyy-MM-dd`` text."""
-    return F.date_format(F.to_date(_col(ts)), "yyyy-MM-dd")
+    return F.to_date(_col(ts)).cast("string")
+
+
+def month_text(ts: Column | str) -> Column:
+    """The calendar month of a ``timestamp_ntz`` as ``yyyy-MM`` text."""
+    return F.substring(day_text(ts), 1, 7)
 
 
 def calendar_days_between(end: Column | str, start: Column | str) -> Column:

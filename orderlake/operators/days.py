@@ -107,5 +107,5 @@ def calendar(df: DataFrame, day_col: str = DAY_COLUMN, name: str = "day") -> Dat
     exploded from that single row, so its size is the span length in days.
     """
     span = df.agg(F.min(day_col).alias("lo"), F.max(day_col).alias("hi")).where(F.col("lo").isNotNull())
-    days = F.explode(F.sequence(F.to_date("lo"), F.to_date("hi"), F.expr("INTERVAL 1 DAY")))
-    return span.select(F.date_format(days, "yyyy-MM-dd").alias(name))
+    days = span.select(F.explode(F.sequence(F.to_date("lo"), F.to_date("hi"), F.expr("INTERVAL 1 DAY"))).alias("_d"))
+    return days.select(F.col("_d").cast("string").alias(name))
