@@ -41,6 +41,7 @@ class LakeTable:
     partition_col: str = DAY_COLUMN
     schema: T.StructType | None = None
     options: dict = field(default_factory=dict, hash=False, compare=False)
+    read_options: dict = field(default_factory=dict, hash=False, compare=False)
 
 
 def lake_layout(root: str) -> dict[str, LakeTable]:
@@ -145,7 +146,8 @@ def _read_schema(spark: SparkSession, table: LakeTable) -> T.StructType:
 
 def _reader(spark: SparkSession, table: LakeTable):
     schema = _read_schema(spark, table)
-    return spark.read.format(table.fmt).options(**table.options).schema(schema).option("basePath", table.path)
+    reader = spark.read.format(table.fmt).options(**{**table.options, **table.read_options})
+    return reader.schema(schema).option("basePath", table.path)
 
 
 def table_scan(spark: SparkSession, table: LakeTable) -> DataFrame:
