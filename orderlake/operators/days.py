@@ -89,12 +89,19 @@ def drop_null_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def day_in(col: str | Column, days: Sequence[str]) -> Column:
-    """Membership of a day column in a set of days, as a range when the set is contiguous."""
+    """Membership of a partition column in a set of values.
+
+    For a set of days it is a range check (plus ``isin`` when the days are not
+    contiguous), which Parquet and partition pruning evaluate cheaply.
+    """
     c = F.col(col) if isinstance(col, str) else col
     ds = sorted(set(days))
     if not ds:
         return F.lit(False)
-    first, last = parse_day(ds[0]), parse_day(ds[-1])
+    try:
+        first, last = parse_day(ds[0]), parse_day(ds[-1])
+    except ValueError:
+        return c.isin(ds)
     if len(ds) == (last - first).days + 1:
         return c.between(ds[0], ds[-1])
     return c.between(ds[0], ds[-1]) & c.isin(ds)

@@ -1,5 +1,7 @@
 """Sources and sinks: source tables, day-partitioned lake tables, CSV files and JDBC databases."""
 
+from orderlake.sources.files import csv_header, csv_scan, load_datasets, write_csv
+from orderlake.sources.jdbc import jdbc_replace_table, jdbc_scan, range_predicates
 from orderlake.sources.lake import (
     LakeTable,
     check_schema,
@@ -13,6 +15,13 @@ from orderlake.sources.lake import (
 )
 
 __all__ = [
+    "csv_header",
+    "csv_scan",
+    "jdbc_replace_table",
+    "jdbc_scan",
+    "load_datasets",
+    "range_predicates",
+    "write_csv",
     "LakeTable",
     "check_schema",
     "lake_layout",
