@@ -64,8 +64,9 @@ def _fs_path(spark: SparkSession, path: str):
 
 
 def table_exists(spark: SparkSession, table: LakeTable) -> bool:
-    fs, p = _fs_path(spark, table.path)
-    return bool(fs.exists(p))
+    """True when the table holds at least one day folder (a folder left by a write of no rows,
+    or whose days were all cleared, counts as absent)."""
+    return bool(stored_days(spark, table))
 
 
 def stored_days(spark: SparkSession, table: LakeTable) -> list[str]:

@@ -295,6 +295,6 @@ def _read_by_header(spark: SparkSession, files: Sequence[str], schema) -> DataFr
 
 
 def read_rejects(spark: SparkSession, rejects_path: str) -> DataFrame:
-    if not table_exists(spark, LakeTable(rejects_path)):
+    if not table_exists(spark, LakeTable(rejects_path, partition_col="batch")):
         return spark.createDataFrame([], "file string, missing_columns string, batch_id bigint")
     return spark.read.parquet(rejects_path).select("file", "missing_columns", "batch_id")
