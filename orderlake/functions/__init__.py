@@ -1,6 +1,6 @@
 """Column expressions: pure `Column -> Column` helpers evaluated inside the JVM."""
 
-from orderlake.functions.numeric import haversine_km, round_half_away, safe_ratio
+from orderlake.functions.numeric import haversine_km, money_sum, round_half_away, safe_ratio
 from orderlake.functions.text import (
     fold_accents,
     normalize_category,
@@ -25,6 +25,7 @@ __all__ = [
     "delivery_days",
     "fold_accents",
     "haversine_km",
+    "money_sum",
     "hours_between",
     "month_text",
     "normalize_category",

@@ -25,3 +25,13 @@ def haversine_km(lat1: Column, lng1: Column, lat2: Column, lng2: Column) -> Colu
     dlng = F.radians(lng2) - F.radians(lng1)
     a = F.pow(F.sin(dlat / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlng / 2), 2)
     return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
+
+
+def money_sum(c: Column | str) -> Column:
+    """Sum of money amounts, exact and independent of row order and partitioning.
+
+    Doubles are summed as ``DECIMAL(38,10)`` and the total cast back, so equal
+    totals compare equal (ranks and ties stay stable) whatever the plan.
+    """
+    col = F.col(c) if isinstance(c, str) else c
+    return F.sum(col.cast("decimal(38,10)")).cast("double")

@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlake.functions.numeric import safe_ratio
+from orderlake.functions.numeric import money_sum, safe_ratio
 from orderlake.functions.timestamps import calendar_days_between
 from orderlake.operators.aggregates import top_k
 from orderlake.operators.days import DAY_COLUMN, parse_day
@@ -33,7 +33,7 @@ def rfm_customer_values(model: DataFrame, as_of: str | dt.date | None = None) ->
     agg = m.groupBy("customer_unique_id").agg(
         F.max(DAY_COLUMN).alias("last_purchase"),
         F.countDistinct("order_id").cast("bigint").alias("frequency"),
-        F.sum("payment_total").alias("monetary"),
+        money_sum("payment_total").alias("monetary"),
     )
     return agg.select(
         "customer_unique_id",

@@ -8,7 +8,7 @@ _RFM = """rfm AS (
   SELECT customer_unique_id, max(ingestion_date) AS last_purchase,
          CAST(date_diff('day', CAST(max(ingestion_date) AS DATE),
                         CAST((SELECT max(ingestion_date) FROM model) AS DATE) + 1) AS INTEGER) AS recency_days,
-         count(DISTINCT order_id) AS frequency, coalesce(sum(payment_total), 0.0) AS monetary
+         count(DISTINCT order_id) AS frequency, coalesce(CAST(sum(CAST(payment_total AS DECIMAL(38,10))) AS DOUBLE), 0.0) AS monetary
   FROM model WHERE customer_unique_id IS NOT NULL GROUP BY 1
 )"""
 

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlake.functions.numeric import haversine_km, round_half_away, safe_ratio
+from orderlake.functions.numeric import haversine_km, money_sum, round_half_away, safe_ratio
 from orderlake.functions.text import upper_trim
 from orderlake.functions.timestamps import calendar_days_between, delivery_days
 from orderlake.operators.aggregates import top_k_per_group
@@ -50,15 +50,15 @@ class Cleansed:
 def item_totals(items: DataFrame) -> DataFrame:
     return items.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("item_count"),
-        F.sum("price").alias("items_price"),
-        F.sum("freight_value").alias("freight_total"),
+        money_sum("price").alias("items_price"),
+        money_sum("freight_value").alias("freight_total"),
     )
 
 
 def payment_totals(payments: DataFrame) -> DataFrame:
     return payments.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("payment_count"),
-        F.sum("payment_value").alias("payment_total"),
+        money_sum("payment_value").alias("payment_total"),
     )
 
 
@@ -107,9 +107,9 @@ def daily_sales_summary(model: DataFrame) -> DataFrame:
     agg = model.groupBy(DAY_COLUMN).agg(
         F.count(F.lit(1)).alias("orders"),
         F.sum("item_count").cast("bigint").alias("items"),
-        F.sum("items_price").alias("gross_merchandise"),
-        F.sum("freight_total").alias("freight"),
-        F.sum("payment_total").alias("payments"),
+        money_sum("items_price").alias("gross_merchandise"),
+        money_sum("freight_total").alias("freight"),
+        money_sum("payment_total").alias("payments"),
     )
     return agg.withColumn("average_ticket", F.col("payments") / F.col("orders"))
 
@@ -125,12 +125,12 @@ def order_lines(items: DataFrame, model: DataFrame, products: DataFrame | None =
 def daily_sales_by_category(lines: DataFrame) -> DataFrame:
     """Items, distinct orders and revenue per purchase day and English category (NULL is a group)."""
     per_order = lines.groupBy(DAY_COLUMN, "category_english", "order_id").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("price").alias("rev")
+        F.count(F.lit(1)).alias("n"), money_sum("price").alias("rev")
     )
     return per_order.groupBy(DAY_COLUMN, "category_english").agg(
         F.sum("n").cast("bigint").alias("items"),
         F.count(F.lit(1)).cast("bigint").alias("orders"),
-        F.sum("rev").alias("revenue"),
+        money_sum("rev").alias("revenue"),
     )
 
 
@@ -138,21 +138,21 @@ def payment_method_mix_daily(payments: DataFrame, model: DataFrame) -> DataFrame
     """Payments, orders, value and share of the day's value per day and payment type."""
     p = payments.join(model.select("order_id", DAY_COLUMN), "order_id", "inner")
     per_order = p.groupBy(DAY_COLUMN, "payment_type", "order_id").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("payment_value").alias("v")
+        F.count(F.lit(1)).alias("n"), money_sum("payment_value").alias("v")
     )
     agg = per_order.groupBy(DAY_COLUMN, "payment_type").agg(
         F.sum("n").cast("bigint").alias("payments"),
         F.count(F.lit(1)).cast("bigint").alias("orders"),
-        F.sum("v").alias("payment_value"),
+        money_sum("v").alias("payment_value"),
     )
-    day_total = F.sum("payment_value").over(Window.partitionBy(DAY_COLUMN))
+    day_total = F.sum(F.col("payment_value").cast("decimal(38,10)")).over(Window.partitionBy(DAY_COLUMN)).cast("double")
     return agg.withColumn("share_of_value", safe_ratio(F.col("payment_value"), day_total))
 
 
 def installment_profile(payments: DataFrame) -> DataFrame:
     """Payments and value per payment type and number of instalments."""
     agg = payments.groupBy("payment_type", "payment_installments").agg(
-        F.count(F.lit(1)).cast("bigint").alias("payments"), F.sum("payment_value").alias("total_value")
+        F.count(F.lit(1)).cast("bigint").alias("payments"), money_sum("payment_value").alias("total_value")
     )
     return agg.withColumn("mean_value", F.col("total_value") / F.col("payments"))
 
@@ -187,14 +187,14 @@ def seller_performance(items: DataFrame, facts: DataFrame) -> DataFrame:
         ).alias("late"),
     )
     per_order = items.groupBy("seller_id", "order_id").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("price").alias("rev"), F.sum("freight_value").alias("fr")
+        F.count(F.lit(1)).alias("n"), money_sum("price").alias("rev"), money_sum("freight_value").alias("fr")
     )
     j = per_order.join(o, "order_id", "inner")
     agg = j.groupBy("seller_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("orders"),
         F.sum("n").cast("bigint").alias("items"),
-        F.sum("rev").alias("revenue"),
-        F.sum("fr").alias("freight"),
+        money_sum("rev").alias("revenue"),
+        money_sum("fr").alias("freight"),
         F.count(F.when(F.col("delivered"), True)).cast("bigint").alias("delivered_orders"),
         F.count(F.when(F.col("late"), True)).cast("bigint").alias("late_orders"),
     )
@@ -205,13 +205,13 @@ def category_performance(lines: DataFrame, facts: DataFrame) -> DataFrame:
     """Per English category: orders, lines, revenue and mean delivery days over distinct orders."""
     days = facts.select("order_id", delivery_days().alias("dd"))
     per_order = lines.groupBy("category_english", "order_id").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("price").alias("rev")
+        F.count(F.lit(1)).alias("n"), money_sum("price").alias("rev")
     )
     j = per_order.join(days, "order_id", "inner")
     return j.groupBy("category_english").agg(
         F.count(F.lit(1)).cast("bigint").alias("orders"),
         F.sum("n").cast("bigint").alias("items"),
-        F.sum("rev").alias("revenue"),
+        money_sum("rev").alias("revenue"),
         F.avg("dd").alias("avg_delivery_days"),
     )
 
@@ -221,7 +221,7 @@ def top_categories_by_revenue_monthly(by_category_day: DataFrame, k: int = 5) ->
     monthly = (
         by_category_day.where(F.col("category_english").isNotNull())
         .groupBy(F.substring(DAY_COLUMN, 1, 7).alias("month"), "category_english")
-        .agg(F.sum("revenue").alias("revenue"))
+        .agg(money_sum("revenue").alias("revenue"))
     )
     ranked = top_k_per_group(monthly, ["month"], [F.col("revenue").desc(), F.col("category_english").asc()], k)
     return ranked.select("month", F.col("rank").cast("int"), "category_english", "revenue")
@@ -238,7 +238,7 @@ def top_sellers_per_state(performance: DataFrame, sellers: DataFrame, k: int = 3
 def freight_ratio_by_category(lines: DataFrame) -> DataFrame:
     """Freight relative to merchandise value per English category (NULL category is a group)."""
     agg = lines.groupBy("category_english").agg(
-        F.sum("price").alias("price_total"), F.sum("freight_value").alias("freight_total")
+        money_sum("price").alias("price_total"), money_sum("freight_value").alias("freight_total")
     )
     return agg.withColumn("freight_ratio", safe_ratio(F.col("freight_total"), F.col("price_total")))
 
@@ -273,7 +273,7 @@ def state_monthly_sales(model: DataFrame) -> DataFrame:
     ).agg(
         F.count(F.lit(1)).cast("bigint").alias("orders"),
         F.countDistinct("customer_unique_id").cast("bigint").alias("buyers"),
-        F.sum("payment_total").alias("payments"),
+        money_sum("payment_total").alias("payments"),
     )
 
 
@@ -285,7 +285,7 @@ def seller_customer_state_flows(items: DataFrame, facts: DataFrame, sellers: Dat
     j = j.where(F.col("seller_state").isNotNull() & F.col("customer_state").isNotNull())
     return j.groupBy("seller_state", "customer_state").agg(
         F.count(F.lit(1)).cast("bigint").alias("lines"),
-        F.sum("freight_value").alias("freight_total"),
+        money_sum("freight_value").alias("freight_total"),
         F.avg("dd").alias("avg_delivery_days"),
     )
 

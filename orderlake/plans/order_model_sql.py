@@ -23,9 +23,9 @@ facts AS (
          o.order_purchase_timestamp, o.order_approved_at, o.order_delivered_carrier_date,
          o.order_delivered_customer_date, o.order_estimated_delivery_date
   FROM first_day o
-  LEFT JOIN (SELECT order_id, count(*) AS n, sum(price) AS price, sum(freight_value) AS freight
+  LEFT JOIN (SELECT order_id, count(*) AS n, CAST(sum(CAST(price AS DECIMAL(38,10))) AS DOUBLE) AS price, CAST(sum(CAST(freight_value AS DECIMAL(38,10))) AS DOUBLE) AS freight
              FROM clean_items GROUP BY 1) i USING (order_id)
-  LEFT JOIN (SELECT order_id, count(*) AS n, sum(payment_value) AS v FROM clean_payments GROUP BY 1) p USING (order_id)
+  LEFT JOIN (SELECT order_id, count(*) AS n, CAST(sum(CAST(payment_value AS DECIMAL(38,10))) AS DOUBLE) AS v FROM clean_payments GROUP BY 1) p USING (order_id)
   LEFT JOIN clean_customers c USING (customer_id)
 ), model AS (
   SELECT order_id, ingestion_date, order_status, customer_unique_id, customer_state, item_count, items_price,
@@ -42,27 +42,27 @@ UNIFIED_ORDER_MODEL_SQL = f"{WITH_FACTS} SELECT * FROM model"
 
 # Daily sales.
 DAILY_SALES_SUMMARY_SQL = f"""{WITH_FACTS}
-SELECT ingestion_date, count(*) AS orders, sum(item_count) AS items, sum(items_price) AS gross_merchandise,
-       sum(freight_total) AS freight, sum(payment_total) AS payments, sum(payment_total) / count(*) AS average_ticket
+SELECT ingestion_date, count(*) AS orders, sum(item_count) AS items, CAST(sum(CAST(items_price AS DECIMAL(38,10))) AS DOUBLE) AS gross_merchandise,
+       CAST(sum(CAST(freight_total AS DECIMAL(38,10))) AS DOUBLE) AS freight, CAST(sum(CAST(payment_total AS DECIMAL(38,10))) AS DOUBLE) AS payments, CAST(sum(CAST(payment_total AS DECIMAL(38,10))) AS DOUBLE) / count(*) AS average_ticket
 FROM model GROUP BY 1"""
 
 # Items, orders and revenue per day and English category.
 DAILY_SALES_BY_CATEGORY_SQL = f"""{WITH_FACTS}
-SELECT ingestion_date, category_english, count(*) AS items, count(DISTINCT order_id) AS orders, sum(price) AS revenue
+SELECT ingestion_date, category_english, count(*) AS items, count(DISTINCT order_id) AS orders, CAST(sum(CAST(price AS DECIMAL(38,10))) AS DOUBLE) AS revenue
 FROM lines GROUP BY 1, 2"""
 
 # Payment mix per day and type.
 PAYMENT_METHOD_MIX_DAILY_SQL = f"""{WITH_FACTS}
-SELECT *, CASE WHEN sum(payment_value) OVER (PARTITION BY ingestion_date) <> 0
-               THEN payment_value / sum(payment_value) OVER (PARTITION BY ingestion_date) END AS share_of_value
+SELECT *, CASE WHEN CAST(sum(CAST(payment_value AS DECIMAL(38,10))) OVER (PARTITION BY ingestion_date) AS DOUBLE) <> 0
+               THEN payment_value / CAST(sum(CAST(payment_value AS DECIMAL(38,10))) OVER (PARTITION BY ingestion_date) AS DOUBLE) END AS share_of_value
 FROM (SELECT m.ingestion_date, p.payment_type, count(*) AS payments, count(DISTINCT p.order_id) AS orders,
-             sum(p.payment_value) AS payment_value
+             CAST(sum(CAST(p.payment_value AS DECIMAL(38,10))) AS DOUBLE) AS payment_value
       FROM clean_payments p JOIN model m USING (order_id) GROUP BY 1, 2)"""
 
 # Payments by type and instalments.
 INSTALLMENT_PROFILE_SQL = f"""WITH {CLEAN_PAYMENTS_CTE}
-SELECT payment_type, payment_installments, count(*) AS payments, sum(payment_value) AS total_value,
-       sum(payment_value) / count(*) AS mean_value
+SELECT payment_type, payment_installments, count(*) AS payments, CAST(sum(CAST(payment_value AS DECIMAL(38,10))) AS DOUBLE) AS total_value,
+       CAST(sum(CAST(payment_value AS DECIMAL(38,10))) AS DOUBLE) / count(*) AS mean_value
 FROM clean_payments GROUP BY 1, 2"""
 
 # Orders whose payments differ from merchandise plus freight.
@@ -76,8 +76,8 @@ WHERE difference NOT BETWEEN -0.01 AND 0.01"""
 _LATE = ("(f.order_delivered_customer_date IS NOT NULL AND f.order_estimated_delivery_date IS NOT NULL AND "
          "CAST(f.order_delivered_customer_date AS DATE) > CAST(f.order_estimated_delivery_date AS DATE))")
 
-_SELLER_PERF = f"""SELECT i.seller_id, count(DISTINCT i.order_id) AS orders, count(*) AS items, sum(i.price) AS revenue,
-       sum(i.freight_value) AS freight,
+_SELLER_PERF = f"""SELECT i.seller_id, count(DISTINCT i.order_id) AS orders, count(*) AS items, CAST(sum(CAST(i.price AS DECIMAL(38,10))) AS DOUBLE) AS revenue,
+       CAST(sum(CAST(i.freight_value AS DECIMAL(38,10))) AS DOUBLE) AS freight,
        count(DISTINCT i.order_id) FILTER (WHERE f.order_delivered_customer_date IS NOT NULL) AS delivered_orders,
        count(DISTINCT i.order_id) FILTER (WHERE {_LATE}) AS late_orders
 FROM clean_items i JOIN facts f USING (order_id) GROUP BY 1"""
@@ -89,8 +89,8 @@ FROM ({_SELLER_PERF})"""
 
 # Per English category performance.
 CATEGORY_PERFORMANCE_SQL = f"""{WITH_FACTS}
-SELECT category_english, count(*) AS orders, sum(n) AS items, sum(rev) AS revenue, avg(d) AS avg_delivery_days
-FROM (SELECT l.category_english, l.order_id, count(*) AS n, sum(l.price) AS rev, any_value(f.d) AS d
+SELECT category_english, count(*) AS orders, sum(n) AS items, CAST(sum(CAST(rev AS DECIMAL(38,10))) AS DOUBLE) AS revenue, avg(d) AS avg_delivery_days
+FROM (SELECT l.category_english, l.order_id, count(*) AS n, CAST(sum(CAST(l.price AS DECIMAL(38,10))) AS DOUBLE) AS rev, any_value(f.d) AS d
       FROM lines l JOIN (SELECT order_id, {DELIVERY_DAYS} AS d FROM facts) f USING (order_id)
       GROUP BY 1, 2)
 GROUP BY 1"""
@@ -100,7 +100,7 @@ TOP_CATEGORIES_BY_REVENUE_MONTHLY_SQL = f"""{WITH_FACTS}
 SELECT month, rank, category_english, revenue FROM (
   SELECT month, category_english, revenue,
          CAST(row_number() OVER (PARTITION BY month ORDER BY revenue DESC, category_english) AS INTEGER) AS rank
-  FROM (SELECT substr(ingestion_date, 1, 7) AS month, category_english, sum(price) AS revenue
+  FROM (SELECT substr(ingestion_date, 1, 7) AS month, category_english, CAST(sum(CAST(price AS DECIMAL(38,10))) AS DOUBLE) AS revenue
         FROM lines WHERE category_english IS NOT NULL GROUP BY 1, 2))
 WHERE rank <= 5"""
 
@@ -115,8 +115,8 @@ WHERE rank <= 3"""
 
 # Freight relative to merchandise per category.
 FREIGHT_RATIO_BY_CATEGORY_SQL = f"""{WITH_FACTS}
-SELECT category_english, sum(price) AS price_total, sum(freight_value) AS freight_total,
-       CASE WHEN sum(price) <> 0 THEN sum(freight_value) / sum(price) END AS freight_ratio
+SELECT category_english, CAST(sum(CAST(price AS DECIMAL(38,10))) AS DOUBLE) AS price_total, CAST(sum(CAST(freight_value AS DECIMAL(38,10))) AS DOUBLE) AS freight_total,
+       CASE WHEN CAST(sum(CAST(price AS DECIMAL(38,10))) AS DOUBLE) <> 0 THEN CAST(sum(CAST(freight_value AS DECIMAL(38,10))) AS DOUBLE) / CAST(sum(CAST(price AS DECIMAL(38,10))) AS DOUBLE) END AS freight_ratio
 FROM lines GROUP BY 1"""
 
 # Mean freight and price per weight class.
@@ -130,13 +130,13 @@ FROM clean_items i JOIN products p USING (product_id) WHERE p.product_weight_g I
 # Orders, buyers and payments per state and month.
 STATE_MONTHLY_SALES_SQL = f"""{WITH_FACTS}
 SELECT upper(trim(customer_state)) AS customer_state, substr(ingestion_date, 1, 7) AS month, count(*) AS orders,
-       count(DISTINCT customer_unique_id) AS buyers, sum(payment_total) AS payments
+       count(DISTINCT customer_unique_id) AS buyers, CAST(sum(CAST(payment_total AS DECIMAL(38,10))) AS DOUBLE) AS payments
 FROM model GROUP BY 1, 2"""
 
 # Lines, freight and delivery days per seller state and customer state.
 SELLER_CUSTOMER_STATE_FLOWS_SQL = f"""{WITH_FACTS}
 SELECT upper(trim(s.seller_state)) AS seller_state, upper(trim(f.customer_state)) AS customer_state,
-       count(*) AS lines, sum(i.freight_value) AS freight_total,
+       count(*) AS lines, CAST(sum(CAST(i.freight_value AS DECIMAL(38,10))) AS DOUBLE) AS freight_total,
        avg({DELIVERY_DAYS.replace('order_', 'f.order_')}) AS avg_delivery_days
 FROM clean_items i JOIN facts f USING (order_id) JOIN sellers s USING (seller_id)
 WHERE s.seller_state IS NOT NULL AND f.customer_state IS NOT NULL GROUP BY 1, 2"""

@@ -23,7 +23,7 @@ def duck(folder):
 
 def norm(v):
     if isinstance(v, float):
-        return "nan" if math.isnan(v) else round(v, 6)
+        return "nan" if math.isnan(v) else v
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     if isinstance(v, (list, tuple)):
@@ -36,7 +36,7 @@ def as_rows(rows):
 
 
 def _key(r):
-    return tuple((x is None, str(type(x)), str(x)) for x in r)
+    return tuple((x is None, str(type(x)), str(round(x, 6) if isinstance(x, float) else x)) for x in r)
 
 
 def _close(a, b):

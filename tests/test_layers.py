@@ -41,12 +41,15 @@ def test_rounding_tie_in_gold(spark):
     assert gold.first().avg_delivery_days == 0.58
 
 
+def _text(row):
+    return tuple(str(x) for x in row)
+
+
 def test_silver_does_not_depend_on_input_order_or_partitioning(spark):
     src = source(spark)
     a = silver_orders(bronze_all_days(src)).collect()
     b = silver_orders(bronze_all_days(src.repartition(7).orderBy(F.rand(3)))).collect()
-    key = lambda r: tuple(str(x) for x in r)
-    assert sorted(a, key=key) == sorted(b, key=key)
+    assert sorted(a, key=_text) == sorted(b, key=_text)
 
 
 def test_bronze_filter_reaches_the_parquet_scan(spark, tmp_dir):
