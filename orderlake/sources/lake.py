@@ -75,12 +75,12 @@ def stored_days(spark: SparkSession, table: LakeTable) -> list[str]:
     if not fs.exists(p):
         return []
     prefix = f"{table.partition_col}="
-    out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith(prefix):
-            out.append(name[len(prefix) :])
-    return sorted(out)
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p, f"{prefix}*")
+    statuses = fs.globStatus(pattern)
+    if statuses is None:
+        return []
+    paths = spark.sparkContext._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(statuses)
+    return sorted(str(x).rpartition("/")[2][len(prefix) :] for x in paths)
 
 
 def _day_files(spark: SparkSession, table: LakeTable, days: Sequence[str]) -> dict[str, frozenset]:
@@ -120,7 +120,7 @@ def _day_dir(table: LakeTable, day: str) -> str:
     return f"{table.path.rstrip('/')}/{table.partition_col}={day}"
 
 
-def _read_schema(spark: SparkSession, table: LakeTable) -> T.StructType:
+def _read_schema(spark: SparkSession, table: LakeTable, days: Sequence[str] | None = None) -> T.StructType:
     """Stored schema with the partition column as text, never an inferred date.
 
     Taken from the declared schema, else from the footer of one stored file,
@@ -130,7 +130,7 @@ def _read_schema(spark: SparkSession, table: LakeTable) -> T.StructType:
         return table.schema
     fs, root = _fs_path(spark, table.path)
     sample = None
-    for day in stored_days(spark, table):
+    for day in days if days is not None else stored_days(spark, table):
         for st in fs.listStatus(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_day_dir(table, day))):
             name = st.getPath().getName()
             if st.isFile() and not name.startswith((".", "_")):
@@ -145,17 +145,18 @@ def _read_schema(spark: SparkSession, table: LakeTable) -> T.StructType:
     return T.StructType(fields + [T.StructField(table.partition_col, T.StringType(), True)])
 
 
-def _reader(spark: SparkSession, table: LakeTable):
-    schema = _read_schema(spark, table)
+def _reader(spark: SparkSession, table: LakeTable, days: Sequence[str] | None = None):
+    schema = _read_schema(spark, table, days)
     reader = spark.read.format(table.fmt).options(**{**table.options, **table.read_options})
     return reader.schema(schema).option("basePath", table.path)
 
 
 def table_scan(spark: SparkSession, table: LakeTable) -> DataFrame:
     """All days of a table. A missing table raises ``FileNotFoundError`` naming its location."""
-    if not table_exists(spark, table):
+    days = stored_days(spark, table)
+    if not days:
         raise FileNotFoundError(f"table not found at {table.path}")
-    return _reader(spark, table).load(table.path)
+    return _reader(spark, table, days).load(table.path)
 
 
 def partition_scan(
@@ -171,14 +172,15 @@ def partition_scan(
     partition predicate stays in the plan (``PartitionFilters``). A day
     without a folder contributes no rows; a missing table is an error.
     """
-    if not table_exists(spark, table):
+    stored = stored_days(spark, table)
+    if not stored:
         raise FileNotFoundError(f"table not found at {table.path}")
     s, e = day_range(start, end)
     wanted = set(days) if days is not None else set(days_between(s, e))
-    present = [d for d in stored_days(spark, table) if d in wanted]
+    present = [d for d in stored if d in wanted]
     if not present:
-        return spark.createDataFrame([], _read_schema(spark, table))
-    df = _reader(spark, table).load([_day_dir(table, d) for d in present])
+        return spark.createDataFrame([], _read_schema(spark, table, stored))
+    df = _reader(spark, table, present).load([_day_dir(table, d) for d in present])
     return df.where(day_in(table.partition_col, present))
 
 
@@ -191,9 +193,10 @@ def _comparable(schema: T.StructType) -> list[tuple[str, str]]:
 
 def check_schema(spark: SparkSession, df: DataFrame, table: LakeTable) -> None:
     """Raise ``ValueError`` when ``df`` does not have the stored columns and types."""
-    if not table_exists(spark, table):
+    days = stored_days(spark, table)
+    if not days:
         return
-    stored = _comparable(_read_schema(spark, table))
+    stored = _comparable(_read_schema(spark, table, days))
     given = _comparable(df.schema)
     if sorted(stored) != sorted(given):
         raise ValueError(f"schema of new rows {given} differs from the table at {table.path}: {stored}")
