@@ -119,8 +119,15 @@ def start_hourly_order_counts(raw_stream: DataFrame, table: str, checkpoint: str
     return _trigger(w, available_now).start()
 
 
+def _scan_or_empty(spark: SparkSession, table: LakeTable, ddl: str) -> DataFrame:
+    """Stored rows of a result table; no rows (with the result's schema) before its first write."""
+    if not table_exists(spark, table):
+        return spark.createDataFrame([], ddl)
+    return table_scan(spark, table)
+
+
 def read_hourly_counts(spark: SparkSession, table: str) -> DataFrame:
-    df = table_scan(spark, LakeTable(table, partition_col="day"))
+    df = _scan_or_empty(spark, LakeTable(table, partition_col="day"), "window_start timestamp_ntz, orders bigint, day string")
     return df.select(
         "window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"), "orders"
     )
@@ -164,7 +171,12 @@ def start_order_status_current(changes_stream: DataFrame, table: str, checkpoint
 
 
 def read_order_status_current(spark: SparkSession, table: str) -> DataFrame:
-    df = table_scan(spark, LakeTable(table, partition_col=BUCKET_COLUMN))
+    df = _scan_or_empty(
+        spark,
+        LakeTable(table, partition_col=BUCKET_COLUMN),
+        "order_id string, changed_at timestamp_ntz, order_status string, order_delivered_carrier_date string, "
+        "order_delivered_customer_date string, bucket string",
+    )
     return df.select(
         "order_id",
         "order_status",
@@ -208,7 +220,11 @@ def start_late_delivery_alerts(
 
 
 def read_late_alerts(spark: SparkSession, table: str) -> DataFrame:
-    df = table_scan(spark, LakeTable(table, partition_col=BUCKET_COLUMN))
+    df = _scan_or_empty(
+        spark,
+        LakeTable(table, partition_col=BUCKET_COLUMN),
+        "order_id string, changed_at timestamp_ntz, days_late int, bucket string",
+    )
     return df.select("order_id", F.col("changed_at").alias("first_alert_at"), "days_late")
 
 
@@ -240,7 +256,7 @@ def start_review_scores_daily(reviews_stream: DataFrame, table: str, checkpoint:
 
 
 def read_review_scores_daily(spark: SparkSession, table: str) -> DataFrame:
-    df = table_scan(spark, LakeTable(table, partition_col="day"))
+    df = _scan_or_empty(spark, LakeTable(table, partition_col="day"), "reviews bigint, score_sum bigint, day string")
     return df.select("day", "reviews", (F.col("score_sum") / F.col("reviews")).alias("avg_score"))
 
 
