@@ -144,7 +144,7 @@ def review_score_classifier(reviews: DataFrame, holdout_buckets: int = 5) -> Dat
             RegexTokenizer(inputCol="review_comment_message", outputCol="_words", pattern=r"[^\p{L}]+", toLowercase=True),
             HashingTF(inputCol="_words", outputCol="_tf", numFeatures=1 << 16),
             IDF(inputCol="_tf", outputCol="features", minDocFreq=2),
-            LogisticRegression(labelCol="label", featuresCol="features", maxIter=60, regParam=0.02, family="multinomial"),
+            LogisticRegression(labelCol="label", featuresCol="features", maxIter=60, regParam=0.3, family="multinomial"),
         ]
     )
     model = pipe.fit(r.where(~F.col("holdout")))
