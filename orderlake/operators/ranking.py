@@ -63,3 +63,57 @@ def rank_by_value(
     # One row per distinct value: broadcast when few, so a value shared by most
     # rows (frequency 1, say) is never gathered into one join task.
     return keyed.join(bounded_broadcast(ranked), "_rank_key", "left").drop("_rank_key")
+
+
+def ordered_positions(
+    df: DataFrame,
+    group_cols: list[str],
+    order_cols: list[str],
+    carry_cols: list[str] = (),
+    chunks: int | None = None,
+) -> DataFrame:
+    """Position of each row within its group by ``order_cols``, with neighbours' values.
+
+    Appends ``_pos`` (1, 2, ... within the group) and, for each column ``c`` of
+    ``carry_cols``, ``prev_c`` and ``next_c``: the values of the rows just
+    before and after in the group (NULL at the ends). ``order_cols`` must
+    order the rows of a group totally.
+
+    A window partitioned by the group would put a group holding a third of
+    all rows into one task. Instead rows are range-partitioned on
+    (group, order) into ``chunks`` pieces, so a large group spans several
+    pieces; positions and neighbours are computed inside each piece, and a
+    per-piece summary (one row per group and piece) supplies the offset and
+    the neighbours across piece boundaries. The piece of each row is fixed
+    by a reliable checkpoint, so recomputation after a lost executor cannot
+    reshuffle rows between pieces.
+    """
+    spark = df.sparkSession
+    n = chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    group_cols, order_cols, carry_cols = list(group_cols), list(order_cols), list(carry_cols)
+    keyed = df.repartitionByRange(n, *group_cols, *order_cols).withColumn("_piece", F.spark_partition_id())
+    keyed = keyed.checkpoint(eager=True)
+    piece = group_cols + ["_piece"]
+    w = Window.partitionBy(*piece).orderBy(*order_cols)
+    local = keyed.withColumn("_lpos", F.row_number().over(w))
+    for c in carry_cols:
+        local = local.withColumn(f"_lprev_{c}", F.lag(c).over(w)).withColumn(f"_lnext_{c}", F.lead(c).over(w))
+    edge = F.struct(*[F.col(c) for c in order_cols], *[F.col(c).alias(f"_v_{c}") for c in carry_cols])
+    summary = keyed.groupBy(*piece).agg(
+        F.count(F.lit(1)).alias("_n"), F.min(edge).alias("_first"), F.max(edge).alias("_last")
+    )
+    cw = Window.partitionBy(*group_cols).orderBy("_piece")
+    summary = summary.select(
+        *piece,
+        "_n",
+        F.coalesce(F.sum("_n").over(cw.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
+        F.lag("_last").over(cw).alias("_before"),
+        F.lead("_first").over(cw).alias("_after"),
+    )
+    j = local.join(summary, [local[c].eqNullSafe(summary[c]) for c in piece])
+    out = [local[c] for c in df.columns]
+    out.append((F.col("_offset") + F.col("_lpos")).alias("_pos"))
+    for c in carry_cols:
+        out.append(F.when(F.col("_lpos") == 1, F.col(f"_before._v_{c}")).otherwise(F.col(f"_lprev_{c}")).alias(f"prev_{c}"))
+        out.append(F.when(F.col("_lpos") == F.col("_n"), F.col(f"_after._v_{c}")).otherwise(F.col(f"_lnext_{c}")).alias(f"next_{c}"))
+    return j.select(*out)

@@ -15,7 +15,7 @@ from orderlake.functions.numeric import money_sum, safe_ratio
 from orderlake.functions.timestamps import calendar_days_between
 from orderlake.operators.aggregates import top_k
 from orderlake.operators.days import DAY_COLUMN, parse_day
-from orderlake.operators.ranking import rank_by_value
+from orderlake.operators.ranking import ordered_positions, rank_by_value
 from orderlake.plans.layers import first_day_orders
 
 
@@ -128,14 +128,18 @@ def buyer_purchases(silver: DataFrame, customers: DataFrame) -> DataFrame:
 
 def purchase_gaps(purchases: DataFrame) -> DataFrame:
     """Each buyer's orders numbered by purchase time (then id), with days since the previous one."""
-    w = Window.partitionBy("customer_unique_id").orderBy("order_purchase_timestamp", "order_id")
-    prev = F.lag("order_purchase_timestamp").over(w)
-    return purchases.select(
+    p = purchases.select("customer_unique_id", "order_id", "order_purchase_timestamp")
+    pos = ordered_positions(
+        p, ["customer_unique_id"], ["order_purchase_timestamp", "order_id"], ["order_purchase_timestamp"]
+    )
+    return pos.select(
         "customer_unique_id",
         "order_id",
         F.col("order_purchase_timestamp").alias("purchase_time"),
-        F.row_number().over(w).cast("int").alias("order_number"),
-        calendar_days_between(F.col("order_purchase_timestamp"), prev).cast("int").alias("days_since_previous"),
+        F.col("_pos").cast("int").alias("order_number"),
+        calendar_days_between(F.col("order_purchase_timestamp"), F.col("prev_order_purchase_timestamp"))
+        .cast("int")
+        .alias("days_since_previous"),
     )
 
 
@@ -143,26 +147,25 @@ def customer_address_history(purchases: DataFrame) -> DataFrame:
     """Versions of each buyer's postal prefix: a new version wherever it differs from the previous order's.
 
     ``valid_from`` is the first purchase of the version, ``valid_to`` the next
-    version's ``valid_from`` (NULL for the current one).
+    version's ``valid_from`` (NULL for the current one). Both passes use
+    :func:`ordered_positions`, so a buyer with very many orders is split
+    across tasks.
     """
-    p = purchases.where(F.col("customer_zip_code_prefix").isNotNull())
-    w = Window.partitionBy("customer_unique_id").orderBy("order_purchase_timestamp", "order_id")
-    marked = p.select(
-        "customer_unique_id",
-        "customer_zip_code_prefix",
-        "order_purchase_timestamp",
-        "order_id",
-        F.coalesce(F.lag("customer_zip_code_prefix").over(w) != F.col("customer_zip_code_prefix"), F.lit(True)).alias(
-            "starts"
-        ),
+    p = purchases.where(F.col("customer_zip_code_prefix").isNotNull()).select(
+        "customer_unique_id", "customer_zip_code_prefix", "order_purchase_timestamp", "order_id"
     )
-    starts = marked.where("starts")
-    v = Window.partitionBy("customer_unique_id").orderBy("order_purchase_timestamp", "order_id")
-    return starts.select(
+    order = ["order_purchase_timestamp", "order_id"]
+    marked = ordered_positions(p, ["customer_unique_id"], order, ["customer_zip_code_prefix"])
+    starts = marked.where(
+        F.col("prev_customer_zip_code_prefix").isNull()
+        | (F.col("prev_customer_zip_code_prefix") != F.col("customer_zip_code_prefix"))
+    ).select("customer_unique_id", "customer_zip_code_prefix", *order)
+    versions = ordered_positions(starts, ["customer_unique_id"], order, ["order_purchase_timestamp"])
+    return versions.select(
         "customer_unique_id",
-        F.row_number().over(v).cast("int").alias("version"),
+        F.col("_pos").cast("int").alias("version"),
         "customer_zip_code_prefix",
         F.col("order_purchase_timestamp").alias("valid_from"),
-        F.lead("order_purchase_timestamp").over(v).alias("valid_to"),
-        F.lead(F.lit(1)).over(v).isNull().alias("is_current"),
+        F.col("next_order_purchase_timestamp").alias("valid_to"),
+        F.col("next_order_purchase_timestamp").isNull().alias("is_current"),
     )
