@@ -24,7 +24,7 @@ from orderlake.plans import (
     layers,
     learning,
     order_model,
-    pipeline,
+    layer_runs,
     reports,
     reviews,
     timeseries,
@@ -174,7 +174,7 @@ def flagship_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _span(spark: SparkSession, source_dir: str) -> tuple[DataFrame, tuple[str, str] | None]:
     source = _orders(spark, source_dir)
-    return source, pipeline.source_span(source)
+    return source, layer_runs.source_span(source)
 
 
 def bronze_extract_all(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -182,7 +182,7 @@ def bronze_extract_all(spark: SparkSession, source_dir: str) -> DataFrame:
     source, span = _span(spark, source_dir)
     lake = new_folder(spark, "lake")
     if span is not None:
-        pipeline.build_bronze(source, lake, pipeline.days_between(*map(pipeline.parse_day, span)))
+        layer_runs.build_bronze(source, lake, layer_runs.days_between(*map(layer_runs.parse_day, span)))
         return table_scan(spark, lake_layout(lake)["bronze"]).select(*BRONZE_COLUMNS)
     return layers.bronze_all_days(source).limit(0)
 
@@ -193,9 +193,9 @@ def silver_cleanse_all(spark: SparkSession, source_dir: str) -> DataFrame:
     lake = new_folder(spark, "lake")
     if span is None:
         return layers.silver_orders(layers.bronze_all_days(source)).limit(0)
-    days = pipeline.days_between(*map(pipeline.parse_day, span))
-    written = pipeline.build_bronze(source, lake, days)
-    pipeline.build_silver(spark, lake, written)
+    days = layer_runs.days_between(*map(layer_runs.parse_day, span))
+    written = layer_runs.build_bronze(source, lake, days)
+    layer_runs.build_silver(spark, lake, written)
     return table_scan(spark, lake_layout(lake)["silver"]).select(*SILVER_COLUMNS)
 
 
@@ -210,7 +210,7 @@ def backfill_whole_span(spark: SparkSession, source_dir: str) -> DataFrame:
     lake = new_folder(spark, "lake")
     if span is None:
         return layers.gold_daily_summary(layers.silver_orders(layers.bronze_all_days(source))).limit(0)
-    return pipeline.backfill(source, lake, span[0], span[1])
+    return layer_runs.backfill(source, lake, span[0], span[1])
 
 
 def busiest_day(source: DataFrame) -> str | None:
@@ -231,8 +231,8 @@ def run_busiest_day(spark: SparkSession, source_dir: str) -> DataFrame:
     day = busiest_day(source)
     lake = new_folder(spark, "lake")
     if day is None:
-        return pipeline.read_gold(spark, lake, "1970-01-01", "1970-01-01")
-    return pipeline.run_day(source, lake, day)
+        return layer_runs.read_gold(spark, lake, "1970-01-01", "1970-01-01")
+    return layer_runs.run_day(source, lake, day)
 
 
 # ------------------------------------------------------------------- reports
@@ -527,10 +527,10 @@ def apply_order_changes(spark: SparkSession, source_dir: str) -> DataFrame:
 def refresh_gold_after_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build all layers, merge the change feed into silver, then rewrite gold for the changed days."""
     i = Inputs(spark, source_dir)
-    span = pipeline.source_span(i.orders)
+    span = layer_runs.source_span(i.orders)
     lake = new_folder(spark, "lake")
     if span is not None:
-        pipeline.backfill(i.orders, lake, span[0], span[1])
+        layer_runs.backfill(i.orders, lake, span[0], span[1])
     else:
         return i.gold.limit(0)
     return changes_upsert(spark, lake, i.winners, refresh_gold=True)["gold"]
@@ -538,11 +538,11 @@ def refresh_gold_after_changes(spark: SparkSession, source_dir: str) -> DataFram
 
 def _lake_with_silver(i: Inputs) -> str:
     lake = new_folder(i.spark, "lake")
-    span = pipeline.source_span(i.orders)
+    span = layer_runs.source_span(i.orders)
     if span is not None:
-        days = pipeline.days_between(*map(pipeline.parse_day, span))
-        written = pipeline.build_bronze(i.orders, lake, days)
-        pipeline.build_silver(i.spark, lake, written)
+        days = layer_runs.days_between(*map(layer_runs.parse_day, span))
+        written = layer_runs.build_bronze(i.orders, lake, days)
+        layer_runs.build_silver(i.spark, lake, written)
     return lake
 
 

@@ -23,7 +23,7 @@ def heavy_hitters(df: DataFrame, key_col: str, min_share: float = 0.01) -> DataF
 
     Counts are reduced map-side (each task forwards one partial count per key
     it saw), and the total comes from a scalar subquery over the same scan
-    plan, so no key's rows are gathered and nothing passes through the driver.
+    plan, so no key's rows are gathered and nothing passes through the Spark driver.
     The counts are exact, which is within any error bound of an approximate
     method and costs the same single pass.
     """

@@ -23,7 +23,7 @@ def rfm_customer_values(model: DataFrame, as_of: str | dt.date | None = None) ->
     """Recency, frequency and monetary value per buyer as of a day.
 
     ``as_of`` defaults to the day after the model's last purchase day, found
-    by a scalar subquery rather than a round trip through the driver.
+    by a scalar subquery rather than a round trip through the Spark driver.
     """
     m = model.where(F.col("customer_unique_id").isNotNull())
     if as_of is None:

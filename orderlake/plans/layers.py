@@ -6,7 +6,7 @@
   a status dropped;
 * gold: orders and mean delivery days per day and status.
 
-The functions do no I/O; :mod:`orderlake.plans.pipeline` stores the layers.
+The functions do no I/O; :mod:`orderlake.plans.layer_runs` stores the layers.
 """
 
 from __future__ import annotations
