@@ -1,6 +1,6 @@
 """Column expressions: pure `Column -> Column` helpers evaluated inside the JVM."""
 
-from orderlake.functions.numeric import haversine_km, money_sum, round_half_away, safe_ratio
+from orderlake.functions.numeric import haversine_km, money_sum, round_half_away, round_metric, safe_ratio
 from orderlake.functions.text import (
     fold_accents,
     normalize_category,
@@ -32,6 +32,7 @@ __all__ = [
     "parse_time",
     "parses",
     "round_half_away",
+    "round_metric",
     "safe_ratio",
     "tidy_text",
     "title_key",

@@ -35,3 +35,8 @@ def money_sum(c: Column | str) -> Column:
     """
     col = F.col(c) if isinstance(c, str) else c
     return F.sum(col.cast("decimal(38,10)")).cast("double")
+
+
+def round_metric(c: Column, scale: int = 2) -> Column:
+    """Round a reported metric once, halves away from zero."""
+    return round_half_away(c, scale)

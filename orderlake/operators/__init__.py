@@ -14,21 +14,24 @@ from orderlake.operators.days import (
     day_range,
     drop_null_rows,
     filter_days,
+    nonempty_days,
     parse_day,
     stamp_ingestion_date,
 )
-from orderlake.operators.dedup import distinct_rows, keep_first
+from orderlake.operators.dedup import dedup_by_key, distinct_rows, keep_first
 
 __all__ = [
     "DAY_COLUMN",
     "calendar",
     "count_orders",
     "day_range",
+    "dedup_by_key",
     "distinct_rows",
     "drop_null_rows",
     "filter_days",
     "keep_first",
     "mean_delivery_days",
+    "nonempty_days",
     "parse_day",
     "pivot_columns",
     "stamp_ingestion_date",

@@ -116,3 +116,8 @@ def calendar(df: DataFrame, day_col: str = DAY_COLUMN, name: str = "day") -> Dat
     span = df.agg(F.min(day_col).alias("lo"), F.max(day_col).alias("hi")).where(F.col("lo").isNotNull())
     days = span.select(F.explode(F.sequence(F.to_date("lo"), F.to_date("hi"), F.expr("INTERVAL 1 DAY"))).alias("_d"))
     return days.select(F.col("_d").cast("string").alias(name))
+
+
+def nonempty_days(df: DataFrame, day_col: str = DAY_COLUMN) -> DataFrame:
+    """The days that have at least one row: the days a stage may replace (an empty day writes nothing)."""
+    return df.select(day_col).distinct()

@@ -73,3 +73,9 @@ def keep_first(
 def distinct_rows(df: DataFrame) -> DataFrame:
     """Exact repeats collapse to one row (NULLs compare equal); partial aggregation map-side."""
     return df.distinct()
+
+
+def dedup_by_key(df: DataFrame, keys: Sequence[str], prefer: Sequence[str] | None = None) -> DataFrame:
+    """One whole row per key. ``prefer`` orders the candidates (NULLs last); by default every
+    other column in table order, which makes the choice repeatable."""
+    return keep_first(df, keys, order=prefer)

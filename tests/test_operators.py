@@ -65,3 +65,15 @@ def test_stratified_sample_plan_limits_before_the_shuffle(spark):
     out = stratified_sample(df, "s", ["id"], 25, seed=9)
     assert dict(out.groupBy("s").count().collect()) == {"rare": 25, "common": 25}
     assert "WindowGroupLimit" in out._jdf.queryExecution().executedPlan().toString()
+
+
+def test_dedup_by_key_and_nonempty_days(spark):
+    from orderlake.operators import dedup_by_key, nonempty_days
+
+    df = spark.createDataFrame(
+        [("2017-10-02", "a", "x"), ("2017-10-02", "a", None), ("2017-10-03", "b", "y")],
+        "ingestion_date string, order_id string, v string",
+    )
+    kept = dedup_by_key(df, ["ingestion_date", "order_id"]).collect()
+    assert sorted(map(tuple, kept)) == [("2017-10-02", "a", "x"), ("2017-10-03", "b", "y")]
+    assert sorted(r[0] for r in nonempty_days(df).collect()) == ["2017-10-02", "2017-10-03"]
