@@ -559,8 +559,8 @@ def changes_upsert(spark: SparkSession, lake: str, winners: DataFrame, refresh_g
         merged = _materialize(changes.apply_order_changes(touched, winners), "merged_silver")
         replace_partitions(merged, layout["silver"], days, clear_missing=True)
         if refresh_gold:
-            fresh = partition_scan(spark, layout["silver"], days[0], days[-1], days=days)
-            replace_partitions(layers.gold_daily_summary(fresh), layout["gold"], days, clear_missing=True)
+            # The merged rows are exactly the new silver of these days, already materialized.
+            replace_partitions(layers.gold_daily_summary(merged), layout["gold"], days, clear_missing=True)
     out = {"silver": table_scan(spark, layout["silver"]).select(*SILVER_COLUMNS)}
     if refresh_gold:
         out["gold"] = table_scan(spark, layout["gold"]).select(*GOLD_COLUMNS)
