@@ -424,6 +424,10 @@ def monthly_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     return customers.monthly_cohort_retention(Inputs(spark, source_dir).model)
 
 
+def seller_cohort_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.seller_cohort_activity(Inputs(spark, source_dir).lines)
+
+
 def purchase_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     i = Inputs(spark, source_dir)
     return customers.purchase_gaps(customers.buyer_purchases(i.silver, i.customers))

@@ -92,33 +92,53 @@ def repeat_purchase_rate(model: DataFrame) -> DataFrame:
     return agg.withColumn("repeat_rate", F.col("repeat_buyers") / F.col("buyers"))
 
 
-def monthly_cohort_retention(model: DataFrame) -> DataFrame:
-    """Active buyers per first-purchase month and months since it, with the cohort's size."""
-    orders = _buyer_orders(model)
-    first = orders.groupBy("customer_unique_id").agg(F.min(DAY_COLUMN).alias("first_day"))
-    j = orders.join(first, "customer_unique_id")
+def cohort_retention(events: DataFrame, entity_col: str, day_col: str = DAY_COLUMN) -> DataFrame:
+    """Active entities per first-activity month and months since it, with the cohort's size.
+
+    ``events`` holds one row per activity (an order, a sale) with its entity and
+    day. The first day per entity is an aggregate, joined back on the entity;
+    activity is reduced to distinct (cohort, month offset, entity) before counting.
+    """
+    e = events.where(F.col(entity_col).isNotNull()).select(entity_col, day_col)
+    first = e.groupBy(entity_col).agg(F.min(day_col).alias("first_day"))
+    j = e.join(first, entity_col)
     months = (
-        (F.year(F.to_date(DAY_COLUMN)) - F.year(F.to_date("first_day"))) * 12
-        + F.month(F.to_date(DAY_COLUMN))
+        (F.year(F.to_date(day_col)) - F.year(F.to_date("first_day"))) * 12
+        + F.month(F.to_date(day_col))
         - F.month(F.to_date("first_day"))
     )
     active = (
         j.select(F.substring("first_day", 1, 7).alias("cohort_month"), months.cast("int").alias("months_since"),
-                 "customer_unique_id")
+                 entity_col)
         .distinct()
         .groupBy("cohort_month", "months_since")
-        .agg(F.count(F.lit(1)).cast("bigint").alias("active_buyers"))
+        .agg(F.count(F.lit(1)).cast("bigint").alias("active"))
     )
     sizes = first.groupBy(F.substring("first_day", 1, 7).alias("cohort_month")).agg(
         F.count(F.lit(1)).cast("bigint").alias("cohort_size")
     )
     out = active.join(sizes, "cohort_month")
     return out.select(
-        "cohort_month", "months_since", "active_buyers", "cohort_size",
-        safe_ratio(F.col("active_buyers"), F.col("cohort_size")).alias("retention"),
+        "cohort_month", "months_since", "active", "cohort_size",
+        safe_ratio(F.col("active"), F.col("cohort_size")).alias("retention"),
     )
 
 
+def monthly_cohort_retention(model: DataFrame) -> DataFrame:
+    """Active buyers per first-purchase month and months since it, with the cohort's size."""
+    out = cohort_retention(_buyer_orders(model), "customer_unique_id")
+    return out.withColumnRenamed("active", "active_buyers")
+
+
+def seller_cohort_activity(lines: DataFrame) -> DataFrame:
+    """Active sellers per first-sale month and months since it: the seller-side mirror of buyer retention.
+
+    ``lines`` are order lines of orders in the order model, with the order's purchase day.
+    """
+    out = cohort_retention(lines.select("seller_id", DAY_COLUMN), "seller_id")
+    return out.withColumnRenamed("active", "active_sellers")
+
+
 def buyer_purchases(silver: DataFrame, customers: DataFrame) -> DataFrame:
     """Orders (earliest day per id) with their buyer and postal prefix; orders without a customer dropped."""
     orders = first_day_orders(silver).select("order_id", "customer_id", "order_purchase_timestamp")

@@ -88,3 +88,19 @@ SELECT customer_unique_id, CAST(row_number() OVER v AS INTEGER) AS version, cust
        lead(1) OVER v IS NULL AS is_current
 FROM marked WHERE starts
 WINDOW v AS (PARTITION BY customer_unique_id ORDER BY order_purchase_timestamp, order_id)"""
+
+# Active sellers per first-sale month and months since.
+SELLER_COHORT_ACTIVITY_SQL = f"""{WITH_FACTS},
+sales AS (SELECT seller_id, ingestion_date FROM lines WHERE seller_id IS NOT NULL),
+seller_first AS (SELECT seller_id, min(ingestion_date) AS first_day FROM sales GROUP BY 1),
+active AS (
+  SELECT substr(f.first_day, 1, 7) AS cohort_month,
+         CAST((year(CAST(s.ingestion_date AS DATE)) - year(CAST(f.first_day AS DATE))) * 12
+              + month(CAST(s.ingestion_date AS DATE)) - month(CAST(f.first_day AS DATE)) AS INTEGER) AS months_since,
+         count(DISTINCT s.seller_id) AS active_sellers
+  FROM sales s JOIN seller_first f USING (seller_id) GROUP BY 1, 2
+)
+SELECT a.cohort_month, a.months_since, a.active_sellers, z.cohort_size, a.active_sellers / z.cohort_size AS retention
+FROM active a
+JOIN (SELECT substr(first_day, 1, 7) AS cohort_month, count(*) AS cohort_size FROM seller_first GROUP BY 1) z
+USING (cohort_month)"""

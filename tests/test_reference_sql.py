@@ -55,6 +55,7 @@ CASES = {
     "customer_spend_top": customers_sql.CUSTOMER_SPEND_TOP_SQL,
     "repeat_purchase_rate": customers_sql.REPEAT_PURCHASE_RATE_SQL,
     "monthly_cohort_retention": customers_sql.MONTHLY_COHORT_RETENTION_SQL,
+    "seller_cohort_activity": customers_sql.SELLER_COHORT_ACTIVITY_SQL,
     "purchase_gaps": customers_sql.PURCHASE_GAPS_SQL,
     "customer_address_history": customers_sql.CUSTOMER_ADDRESS_HISTORY_SQL,
     "late_deliveries": delivery_sql.LATE_DELIVERIES_SQL,
