@@ -474,6 +474,11 @@ def approx_delivery_days_quantiles(spark: SparkSession, source_dir: str) -> Data
     return delivery.approx_delivery_days_quantiles(i.delivered, i.customers)
 
 
+def delivery_days_by_seller_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    i = Inputs(spark, source_dir)
+    return delivery.delivery_days_by_seller_state(i.delivered, i.items, i.sellers)
+
+
 def approval_lag_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
     return delivery.approval_lag_by_day(Inputs(spark, source_dir).silver)
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.numeric import safe_ratio
+from orderlake.functions.text import upper_trim
 from orderlake.functions.timestamps import calendar_days_between, delivery_days, hours_between
 from orderlake.operators.days import DAY_COLUMN
 from orderlake.plans.layers import first_day_orders
@@ -145,3 +146,30 @@ def order_status_funnel_monthly(silver: DataFrame) -> DataFrame:
         F.count("order_delivered_customer_date").cast("bigint").alias("delivered"),
     )
     return agg.withColumn("delivered_share", F.col("delivered") / F.col("orders"))
+
+
+def delivery_days_by_seller_state(delivered: DataFrame, items: DataFrame, sellers: DataFrame,
+                                  accuracy: int = 10_000) -> DataFrame:
+    """Delivery days per seller state and purchase month: orders, mean and approximate quartiles.
+
+    An order counts once for each distinct seller state among its lines; the
+    per-state quantiles use ``percentile_approx`` (rank error at most n / accuracy).
+    """
+    states = (
+        items.select("order_id", "seller_id")
+        .join(sellers.select("seller_id", upper_trim("seller_state").alias("seller_state")), "seller_id")
+        .where(F.col("seller_state").isNotNull())
+        .select("order_id", "seller_state")
+        .distinct()
+    )
+    d = delivered.where(F.col("delivery_days").isNotNull()).select("order_id", DAY_COLUMN, "delivery_days")
+    j = d.join(states, "order_id")
+    agg = j.groupBy("seller_state", F.substring(DAY_COLUMN, 1, 7).alias("month")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("delivered_orders"),
+        F.avg("delivery_days").alias("mean_delivery_days"),
+        F.percentile_approx("delivery_days", [0.5, 0.9], accuracy).alias("q"),
+    )
+    return agg.select(
+        "seller_state", "month", "delivered_orders", "mean_delivery_days",
+        F.col("q")[0].cast("double").alias("p50"), F.col("q")[1].cast("double").alias("p90"),
+    )

@@ -155,3 +155,23 @@ def test_forecast_backtest_beats_the_flat_mean(spark, medium):
 def test_delivery_days_are_signed_calendar_days(spark, small):
     rows = order_delivery_days(jobs.Inputs(spark, small).silver).where(F.col("delivery_days") < 0).count()
     assert rows >= 0
+
+
+def test_delivery_days_by_seller_state_against_exact_values(spark, medium):
+    i = jobs.Inputs(spark, medium)
+    got = jobs.delivery_days_by_seller_state(spark, medium).collect()
+    states = {}
+    for r in i.items.join(i.sellers, "seller_id").select("order_id", F.upper(F.trim("seller_state"))).collect():
+        states.setdefault(r[0], set()).add(r[1])
+    groups = {}
+    for r in i.delivered.where(F.col("delivery_days").isNotNull()).select("order_id", "ingestion_date", "delivery_days").collect():
+        for s in states.get(r[0], ()):
+            groups.setdefault((s, r[1][:7]), []).append(r[2])
+    assert {(r.seller_state, r.month) for r in got} == set(groups)
+    for r in got:
+        vs = sorted(groups[(r.seller_state, r.month)])
+        n = len(vs)
+        assert r.delivered_orders == n and abs(r.mean_delivery_days - sum(vs) / n) < 1e-9
+        for q, v in ((0.5, r.p50), (0.9, r.p90)):
+            ranks = [k + 1 for k, x in enumerate(vs) if x == v]
+            assert ranks and min(abs(k - q * n) for k in ranks) <= 0.01 * n + 1
