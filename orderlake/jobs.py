@@ -248,11 +248,13 @@ def status_pivot_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def export_gold_for_bi(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write gold of every day as headed CSV folders per day and read them back."""
-    gold = gold_frame(spark, source_dir).cache()
-    days = sorted(r[0] for r in gold.select(DAY_COLUMN).distinct().collect())
-    out = reports.export_gold_csv(gold, new_folder(spark, "bi-export"), days)
-    gold.unpersist()
-    return out
+    i = Inputs(spark, source_dir)
+    span = layer_runs.source_span(i.orders)
+    if span is None:
+        return i.gold.limit(0)
+    # Every gold day lies in the purchase span; days of the span without gold rows get no folder.
+    days = layer_runs.days_between(layer_runs.parse_day(span[0]), layer_runs.parse_day(span[1]))
+    return reports.export_gold_csv(i.gold, new_folder(spark, "bi-export"), days)
 
 
 def layer_day_counts(spark: SparkSession, source_dir: str) -> DataFrame:
