@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,3 +43,17 @@ def plain(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep_
 def held_out(doc_id: Column, parts: int, part: int) -> Column:
     """Whether a document belongs to the held-out part, by the CRC-32 of its id as text."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % parts == part, F.lit(False))
+
+
+def by_text(score: Callable[[pa.Array], pa.Array], schema: str, at_once: int = 512) -> Callable[[Column], Column]:
+    """A column function that applies ``score`` to Arrow blocks of at most ``at_once`` texts.
+
+    Only the text goes to Python; the other columns wait in the JVM.
+    """
+
+    def blocks(texts: pa.Array) -> pa.Array:
+        parts = [score(texts.slice(i, at_once)) for i in range(0, max(1, len(texts)), at_once)]
+        return pa.concat_arrays(parts)
+
+    blocks.__annotations__ = {"texts": pa.Array, "return": pa.Array}
+    return F.arrow_udf(blocks, f"struct<{schema}>")
