@@ -47,12 +47,16 @@ def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
+def _of_kinds(spans: Column, *kinds: str) -> Column:
+    return F.filter(spans, lambda s: s["kind"].isin(*kinds))
+
+
 def personal_data_spans(spark: SparkSession, source_dir: str) -> DataFrame:
     """Where each document holds personal data, with counts of the common kinds."""
     found = find_personal_data(read_source(spark, source_dir, "documents"))
     spans = F.col("spans")
-    counts = [F.size(F.filter(spans, lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in COUNTED]
-    base = F.filter(spans, lambda s: s["kind"].isin(*COUNTED))
+    counts = [F.size(_of_kinds(spans, kind)).cast("long").alias(f"n_{kind}") for kind in COUNTED]
+    base = _of_kinds(spans, *COUNTED)
     return found.select("doc_id", *counts, F.sha2(_listed(base), 256).alias("base_sha256"), _listed(spans).alias("spans"))
 
 
