@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from orderlake.llm.exact_dedup import mark_copies
 from orderlake.llm.packing import pack_documents
-from orderlake.llm.personal_data import KINDS, find_personal_data
+from orderlake.llm.personal_data import find_personal_data
 from orderlake.llm.quality_rules import fit_quality, judge_quality
 from orderlake.llm.repeated_passages import repeated_passages
 from orderlake.llm.simhash import near_copies
