@@ -15,12 +15,18 @@ BUCKETS = 2048
 
 
 def hashed_features(text: str) -> np.ndarray:
-    """Square roots of the shares of hashed words and byte trigrams, so length has no weight."""
+    """Square roots of the shares of hashed words and byte trigrams, so length has no weight.
+
+    A word that repeats the one before it counts in the first bucket, as a repetition and not as
+    that word, so that what is learned from some stuttering texts holds for others.
+    """
     data = text.encode()
     codes = np.frombuffer(data, np.uint8).astype(np.uint32)
     grams = codes[:-2] | codes[1:-1] << np.uint32(8) | codes[2:] << np.uint32(16)
     grams = (grams * np.uint32(2654435761)) >> np.uint32(21)
-    words = word_hashes(data.split()) & np.uint64(BUCKETS - 1)
+    hashes = word_hashes(data.split())
+    words = hashes & np.uint64(BUCKETS - 1)
+    words[1:][hashes[1:] == hashes[:-1]] = 0
     counts = [np.bincount(x.astype(np.int64), minlength=BUCKETS) / max(1, len(x)) for x in (words, grams)]
     return np.sqrt(np.concatenate(counts)).astype(np.float32)
 

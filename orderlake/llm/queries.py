@@ -12,11 +12,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.llm.exact_dedup import mark_copies
+from orderlake.llm.language import fit_language, predict_language
 from orderlake.llm.packing import pack_documents
 from orderlake.llm.personal_data import find_personal_data
+from orderlake.llm.quality_neighbours import fit_neighbours, score_by_neighbours
 from orderlake.llm.quality_rules import fit_quality, judge_quality
 from orderlake.llm.repeated_passages import repeated_passages
+from orderlake.llm.sentencepiece_tokens import verify_encoding
 from orderlake.llm.simhash import near_copies
+from orderlake.llm.tables import held_out
 from orderlake.sources.tables import read_source
 
 #: Kinds of personal data whose spans are counted and digested one by one.
@@ -72,3 +76,25 @@ def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Counts behind the quality rules and whether each document is kept."""
     docs = read_source(spark, source_dir, "documents")
     return judge_quality(docs, fit_quality(docs, read_source(spark, source_dir, "labels"))).drop("document")
+
+
+def predicted_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Language of every text, learned from two thirds of the documents."""
+    docs = read_source(spark, source_dir, "documents")
+    left_out = held_out(F.col("doc_id"), 3, 1)
+    found = predict_language(docs, fit_language(docs.where(~left_out)))
+    return found.select("doc_id", left_out.alias("held_out"), "lang_pred", "score")
+
+
+def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quality of every text by its labelled neighbours, learned from four fifths of the labels."""
+    docs, labels = read_source(spark, source_dir, "documents"), read_source(spark, source_dir, "labels")
+    left_out = held_out(F.col("doc_id"), 5, 0)
+    model = fit_neighbours(docs, labels.where(~left_out), F.col("quality"))
+    scores = score_by_neighbours(docs, model)
+    return scores.select("doc_id", left_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def piece_encodings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Length and digest of each document's SentencePiece ids, checked by decoding and by the original library."""
+    return verify_encoding(read_source(spark, source_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
