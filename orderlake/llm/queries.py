@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from orderlake.llm.exact_dedup import mark_copies
 from orderlake.llm.language import fit_language, predict_language
+from orderlake.llm.language_model import score_texts
 from orderlake.llm.packing import pack_documents
 from orderlake.llm.personal_data import find_personal_data
 from orderlake.llm.quality_neighbours import fit_neighbours, score_by_neighbours
@@ -98,3 +99,10 @@ def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 def piece_encodings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Length and digest of each document's SentencePiece ids, checked by decoding and by the original library."""
     return verify_encoding(read_source(spark, source_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How likely each text is by a model learned from nine tenths of the documents."""
+    left_out = held_out(F.col("doc_id"), 10, 0)
+    scores = score_texts(read_source(spark, source_dir, "documents"), ~left_out)
+    return scores.select("doc_id", left_out.alias("held_out"), *scores.columns[1:])
