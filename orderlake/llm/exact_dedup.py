@@ -60,7 +60,7 @@ def mark_copies(
         "doc_id", F.char_length("text").alias("size"), F.sha2(squeezed, 256).alias("digest"), "document"
     )
     blocks = min(max_blocks, docs.count() * bits_per_row // BLOCK_BITS + 1)
-    crowded = repeated_bits(rows.select("digest"), blocks)
+    crowded = stored(repeated_bits(rows.select("digest"), blocks), "repeated-bits")
     tested = rows.withColumn("block", F.pmod(F.xxhash64("digest"), F.lit(blocks))).join(
         F.broadcast(crowded), "block", "left"
     )
