@@ -153,7 +153,7 @@ class PieceCodec:
         split = [WORDS.findall(self._whole.normalizer.normalize_str(text)) for text in texts]
         if len(self._ids) > self._remembered:
             self._ids.clear()
-        new = list({word for words in split for word in words} - self._ids.keys())
+        new = [word for word in set().union(*split) if word not in self._ids]
         found = self._words.encode_batch_fast(new, add_special_tokens=False)
         self._ids.update((word, array("I", ids.ids).tobytes()) for word, ids in zip(new, found))
         return [array("I", b"".join(map(self._ids.__getitem__, words))) for words in split]
