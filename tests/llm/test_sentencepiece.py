@@ -24,6 +24,15 @@ def test_ids_and_texts_match_the_original():
     assert codec.decode(ids) == original.decode([x.tolist() for x in ids])
 
 
+def test_checks_by_word_and_by_text_agree():
+    texts = made_up(1000)
+    by_word, by_text = piece_codec(PATH, check=True).verify(texts), piece_codec(PATH).verify(texts)
+    assert by_word == by_text and all(by_word[1]) and all(by_word[2])
+    broken = piece_codec.__wrapped__(PATH, check=True)
+    broken._original = sentencepiece.SentencePieceProcessor(model_file=PATH, reverse=True)
+    assert broken.verify(["", "a", "bridges over rivers"])[1] == [True, True, False]
+
+
 def test_model_file_is_read_whole():
     original = sentencepiece.SentencePieceProcessor(model_file=PATH)
     with open(PATH, "rb") as file:
