@@ -2,29 +2,26 @@
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 from functools import lru_cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Matches runs of white space at either end of a text (spaces, tabs, line breaks).
-_EDGE_SPACE = r"^\s+|\s+$"
+# Matches runs of white space at either end of a text (spaces, tabs, line breaks, no-break spaces).
+_EDGE_SPACE = r"(?U)^\s+|\s+$"
 # Unicode combining marks, as left behind by canonical decomposition.
 _COMBINING_MARKS = r"\p{M}+"
-# Latin letter blocks whose precomposed letters get their accents folded:
-# Latin-1 Supplement, Latin Extended-A/B and Latin Extended Additional.
-_LATIN_RANGES = ((0x00C0, 0x024F), (0x1E00, 0x1EFF))
 
 
 @lru_cache(maxsize=1)
 def _fold_table() -> tuple[str, str]:
     """Precomposed letter -> base letter, derived from Unicode canonical decomposition (NFD)."""
     src, dst = [], []
-    for lo, hi in _LATIN_RANGES:
-        for cp in range(lo, hi + 1):
-            ch = chr(cp)
-            base = "".join(x for x in unicodedata.normalize("NFD", ch) if not unicodedata.combining(x))
+    for ch in map(chr, range(sys.maxunicode + 1)):
+        if unicodedata.decomposition(ch):
+            base = "".join(x for x in unicodedata.normalize("NFD", ch) if unicodedata.category(x)[0] != "M")
             if len(base) == 1 and base != ch:
                 src.append(ch)
                 dst.append(base)

@@ -60,5 +60,5 @@ def delivery_days(
 
 
 def hours_between(end: Column | str, start: Column | str) -> Column:
-    """``end - start`` in hours as a double (seconds / 3600), negatives kept."""
-    return F.timestamp_diff("SECOND", _col(start), _col(end)).cast("double") / F.lit(3600.0)
+    """``end - start`` in hours as a double, fractions of a second and negatives kept."""
+    return F.timestamp_diff("MICROSECOND", _col(start), _col(end)).cast("double") / F.lit(3.6e9)

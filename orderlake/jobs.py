@@ -496,7 +496,8 @@ def order_status_funnel_monthly(spark: SparkSession, source_dir: str) -> DataFra
 
 def late_delivery_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
     i = Inputs(spark, source_dir)
-    feats = learning.late_delivery_features(i.facts, i.items, i.table("products"), i.sellers)
+    distances = order_model.customer_seller_distance(i.items, i.facts, i.sellers, i.centroids)
+    feats = learning.late_delivery_features(i.facts, i.items, i.table("products"), i.sellers, distances)
     return learning.late_delivery_classifier(feats)
 
 

@@ -59,8 +59,14 @@ def rfm_kmeans_clusters(values: DataFrame, k: int = 5, seed: int = 7) -> DataFra
 # ---------------------------------------------------------- late deliveries
 
 
-def late_delivery_features(facts: DataFrame, items: DataFrame, products: DataFrame, sellers: DataFrame) -> DataFrame:
-    """Per order, what is known at purchase time, plus the ``late`` label where delivered."""
+def late_delivery_features(
+    facts: DataFrame, items: DataFrame, products: DataFrame, sellers: DataFrame, distances: DataFrame
+) -> DataFrame:
+    """Per order, what is known at purchase time, plus the ``late`` label where delivered.
+
+    ``distances`` has ``order_id`` and ``distance_km`` of every order line; the longest counts.
+    """
+    way = distances.groupBy("order_id").agg(F.max("distance_km").alias("distance_km"))
     weights = items.join(products.select("product_id", "product_weight_g"), "product_id", "left")
     seller_state = sellers.select("seller_id", F.upper(F.trim("seller_state")).alias("seller_state"))
     lines = weights.join(seller_state, "seller_id", "left").groupBy("order_id").agg(
@@ -69,7 +75,7 @@ def late_delivery_features(facts: DataFrame, items: DataFrame, products: DataFra
         F.max(F.coalesce("seller_state", F.lit("?"))).alias("seller_state"),
     )
     ts = F.col("order_purchase_timestamp")
-    f = facts.join(lines, "order_id", "left").where(F.col("order_estimated_delivery_date").isNotNull())
+    f = facts.join(lines, "order_id", "left").join(way, "order_id", "left").where(F.col("order_estimated_delivery_date").isNotNull())
     return f.select(
         "order_id",
         DAY_COLUMN,
@@ -82,6 +88,7 @@ def late_delivery_features(facts: DataFrame, items: DataFrame, products: DataFra
         F.log1p(F.col("freight_total")).alias("log_freight"),
         F.log1p(F.coalesce("weight_g", F.lit(0.0))).alias("log_weight"),
         F.coalesce("sellers", F.lit(0.0)).alias("sellers"),
+        F.log1p(F.coalesce("distance_km", F.lit(0.0))).alias("log_distance"),
         F.coalesce("customer_state", F.lit("?")).alias("customer_state"),
         F.coalesce("seller_state", F.lit("?")).alias("seller_state"),
         F.when(
@@ -101,7 +108,7 @@ def late_delivery_classifier(features: DataFrame, holdout_share: float = 0.2) ->
     cut_day = labelled.select(F.percentile_approx(F.unix_date(F.to_date(DAY_COLUMN)), 1 - holdout_share, 10_000))
     cutoff = F.date_from_unix_date(cut_day.scalar())
     train = labelled.where(F.to_date(DAY_COLUMN) < cutoff)
-    numeric = ["promised_days", "hour", "weekday", "month", "items", "log_price", "log_freight", "log_weight", "sellers"]
+    numeric = ["promised_days", "hour", "weekday", "month", "items", "log_price", "log_freight", "log_weight", "sellers", "log_distance"]
     pipe = Pipeline(
         stages=[
             StringIndexer(inputCols=["customer_state", "seller_state"], outputCols=["_cs", "_ss"], handleInvalid="keep"),
@@ -126,11 +133,14 @@ def late_delivery_classifier(features: DataFrame, holdout_share: float = 0.2) ->
 # ------------------------------------------------------------ review scores
 
 
-def review_score_classifier(reviews: DataFrame, holdout_buckets: int = 5) -> DataFrame:
+def review_score_classifier(
+    reviews: DataFrame, holdout_buckets: int = 5, word_buckets: int = 1 << 18, min_reviews: int = 1
+) -> DataFrame:
     """Predict a review's score from its comment words (TF-IDF and multinomial logistic regression).
 
     Reviews with a score and a comment are split by a hash of their key: one
-    in ``holdout_buckets`` is held out. Every such review is scored.
+    in ``holdout_buckets`` is held out. Every such review is scored. Words share
+    ``word_buckets`` hashed features; those found in fewer than ``min_reviews`` are ignored.
     """
     r = reviews.where(F.col("review_score").isNotNull() & F.col("review_comment_message").isNotNull())
     r = r.withColumns(
@@ -142,8 +152,8 @@ def review_score_classifier(reviews: DataFrame, holdout_buckets: int = 5) -> Dat
     pipe = Pipeline(
         stages=[
             RegexTokenizer(inputCol="review_comment_message", outputCol="_words", pattern=r"[^\p{L}]+", toLowercase=True),
-            HashingTF(inputCol="_words", outputCol="_tf", numFeatures=1 << 16),
-            IDF(inputCol="_tf", outputCol="features", minDocFreq=2),
+            HashingTF(inputCol="_words", outputCol="_tf", numFeatures=word_buckets),
+            IDF(inputCol="_tf", outputCol="features", minDocFreq=min_reviews),
             LogisticRegression(labelCol="label", featuresCol="features", maxIter=60, regParam=0.3, family="multinomial"),
         ]
     )

@@ -294,7 +294,8 @@ def customer_seller_distance(
     items: DataFrame, facts: DataFrame, sellers: DataFrame, centroids: DataFrame
 ) -> DataFrame:
     """Great-circle km between the buyer's and the seller's postal-prefix centre for every line."""
-    pts = centroids.select("zip_code_prefix", "lat", "lng")
+    # Prefixes have five digits, so there are at most 100,000 points.
+    pts = F.broadcast(centroids.select("zip_code_prefix", "lat", "lng"))
     buyer = facts.select("order_id", "customer_zip_code_prefix").join(
         pts.select(F.col("zip_code_prefix").alias("customer_zip_code_prefix"),
                    F.col("lat").alias("b_lat"), F.col("lng").alias("b_lng")),

@@ -61,8 +61,9 @@ def review_response_time(reviews: DataFrame) -> DataFrame:
 def review_words(reviews: DataFrame) -> DataFrame:
     """One row per word occurrence in a scored comment: score, review key and lower-case word."""
     r = reviews.where(F.col("review_score").isNotNull() & F.col("review_comment_message").isNotNull())
-    words = F.explode(F.split(F.lower(F.col("review_comment_message")), NON_LETTERS))
-    return r.select("review_score", "review_id", "order_id", words.alias("word")).where(F.length("word") > 0)
+    words = F.explode(F.split("review_comment_message", NON_LETTERS)).alias("word")
+    r = r.select("review_score", "review_id", "order_id", words).where(F.length("word") > 0)
+    return r.withColumn("word", F.lower("word"))
 
 
 def review_word_frequencies(reviews: DataFrame, k: int = 20) -> DataFrame:

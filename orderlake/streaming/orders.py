@@ -9,6 +9,7 @@ and every micro-batch rewrites only the days or buckets it touches.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -283,7 +284,8 @@ def start_csv_drop_ingest(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        files = sorted(r[0] for r in batch.select("_file").distinct().collect())
+        # Paths arrive as URIs, in which a blank is %20.
+        files = sorted(unquote(r[0]) for r in batch.select("_file").distinct().collect())
         accepted, rejected = [], []
         for f in files:
             missing = [c for c in required if c not in csv_header(spark, f)]
