@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences, in five stages.
 
 Every stage is stored before the next one reads it, so a lost executor or a failed stage
-costs only that stage. ``python -m`` is not needed: call ``run(spark, source_dir)``.
+costs only that stage. ``run(spark, source_dir)`` applies them all.
 """
 
 from __future__ import annotations
