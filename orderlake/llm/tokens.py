@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import os
+import string
 from array import array
 from functools import lru_cache
 
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
-#: Marks that often end a word.
-MARKS = b".,;:!?"
+#: Marks that may follow a word.
+MARKS = string.punctuation
 
 
 class WordEncoder:
@@ -16,47 +18,55 @@ class WordEncoder:
 
     Such a tokenizer never joins characters across white space, so a text's ids are those
     of its words in turn. Words recur, which saves most of the work. Where the tokenizer also
-    ignores case and splits marks from letters, a word of ASCII letters has the same ids in
+    ignores case and splits marks from letters, a word of Latin letters has the same ids in
     any case and with any marks after it, so it is encoded once for all of them.
     """
 
     def __init__(self, path: str, remembered: int = 700_000):
+        # Spark's tasks fill the cores already; threads within a task would only cost time.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(path)
         self._letters = Tokenizer(self._tokenizer.model)
+        self._letters.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self._ids: dict[bytes, bytes] = {}
-        self._stems: dict[bytes, bytes] = {b"": b""}
+        self._stems: dict[str, bytes] = {"": b""}
         self._remembered = remembered
-        marks = [bytes([m]) for m in MARKS]
-        whole = self._encoded(self._tokenizer, [b"Ab" + m for m in marks])
-        apart = self._encoded(self._letters, [b"ab"]) * len(marks)
-        self._splits = whole == [a + m for a, m in zip(apart, self._encoded(self._tokenizer, marks))]
+        ends = [*MARKS, MARKS]
+        whole = self._encoded(self._tokenizer, ["\u00c9b" + end for end in ends])
+        apart = self._encoded(self._letters, ["\u00e9b"]) * len(ends)
+        self._splits = whole == [a + b for a, b in zip(apart, self._encoded(self._tokenizer, ends))]
 
     @staticmethod
-    def _encoded(tokenizer: Tokenizer, words: list[bytes]) -> list[bytes]:
-        found = tokenizer.encode_batch_fast([word.decode() for word in words], add_special_tokens=False)
-        return [array("I", ids.ids).tobytes() for ids in found]
+    def _encoded(tokenizer: Tokenizer, words: list[str]) -> list[bytes]:
+        return [array("I", ids.ids).tobytes() for ids in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
     def _learn(self, words: set[bytes]) -> None:
         """Remember the ids of the words that are new."""
         known, stems = self._ids, self._stems
-        others = [word for word in words if word not in known]
-        if self._splits:
-            simple = [word for word in others if word.rstrip(MARKS).isalpha()]
-            others = [word for word in others if not word.rstrip(MARKS).isalpha()]
-            first = [word.rstrip(MARKS).lower() for word in simple]
-            last = [word[len(stem) :] for word, stem in zip(simple, first)]
-            for tokenizer, parts in ((self._letters, set(first)), (self._tokenizer, set(last))):
-                new = [part for part in parts if part not in stems]
-                stems.update(zip(new, self._encoded(tokenizer, new)))
-            known.update((word, stems[stem] + stems[end]) for word, stem, end in zip(simple, first, last))
-        known.update(zip(others, self._encoded(self._tokenizer, others)))
+        simple, first, last, others = [], [], [], []
+        for word in words:
+            if word not in known:
+                text = word.decode()
+                stem = text.rstrip(MARKS)
+                # Up to U+00FF no letter combines with another or changes its case by its place.
+                if self._splits and stem.isalpha() and (stem.isascii() or max(stem) <= "\u00ff"):
+                    simple.append(word)
+                    first.append(stem.lower())
+                    last.append(text[len(stem) :])
+                else:
+                    others.append(word)
+        for tokenizer, parts in ((self._letters, set(first)), (self._tokenizer, set(last))):
+            new = [part for part in parts if part not in stems]
+            stems.update(zip(new, self._encoded(tokenizer, new)))
+        known.update((word, stems[stem] + stems[end]) for word, stem, end in zip(simple, first, last))
+        known.update(zip(others, self._encoded(self._tokenizer, [word.decode() for word in others])))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers."""
         split = [text.encode().split() for text in texts]
         if len(self._ids) > self._remembered:
             self._ids.clear()
-            self._stems = {b"": b""}
+            self._stems = {"": b""}
         self._learn(set().union(*split))
         return [b"".join(map(self._ids.__getitem__, words)) for words in split]
 
