@@ -147,8 +147,8 @@ class PieceCodec:
         self._ids: dict[str, bytes] = {}
         self._remembered = remembered
         if model.marks_start_words() and not any(kind == USER_DEFINED for _, _, kind in model.pieces):
-            self._words = model.tokenizer()
-            self._words.normalizer = normalizers.Sequence([])
+            # Words arrive normalised and split, so the bare model is enough.
+            self._words = Tokenizer(self._whole.model)
 
     def encode(self, texts: list[str]) -> list[array]:
         """The ids of each text as an array of unsigned 32-bit numbers."""
@@ -164,15 +164,15 @@ class PieceCodec:
         if len(self._ids) > self._remembered:
             self._ids.clear()
         new = [word for word in set().union(*split) if word not in self._ids]
-        found = self._words.encode_batch_fast(new, add_special_tokens=False)
+        found = [word.ids for word in self._words.encode_batch_fast(new, add_special_tokens=False)]
         if self._check:
             # A word follows another one here, as a blank alone has no ids at the start of a text.
             first = self._original.encode("a")
             texts = ["a" + word.replace(MARK, " ") for word in new]
-            ids = [first + word.ids for word in found]
+            ids = [first + word for word in found]
             self._differing.update(w for w, a, b in zip(new, ids, self._original.encode(texts, num_threads=1)) if a != b)
             self._changed.update(w for w, a, b in zip(new, texts, self._whole.decode_batch(ids, skip_special_tokens=False)) if a != b)
-        self._ids.update((word, array("I", ids.ids).tobytes()) for word, ids in zip(new, found))
+        self._ids.update((word, array("I", ids).tobytes()) for word, ids in zip(new, found))
         return [array("I", b"".join(map(self._ids.__getitem__, words))) for words in split]
 
     def decode(self, ids: list[array]) -> list[str]:
