@@ -96,28 +96,23 @@ def cohort_retention(events: DataFrame, entity_col: str, day_col: str = DAY_COLU
     """Active entities per first-activity month and months since it, with the cohort's size.
 
     ``events`` holds one row per activity (an order, a sale) with its entity and
-    day. The first day per entity is an aggregate, joined back on the entity;
-    activity is reduced to distinct (cohort, month offset, entity) before counting.
+    day. Each task reduces its events to the distinct months per entity before they
+    are shuffled, so an entity with very many events costs no more than any other.
+    Every entity is active in its first month, which gives the cohort's size.
     """
-    e = events.where(F.col(entity_col).isNotNull()).select(entity_col, day_col)
-    first = e.groupBy(entity_col).agg(F.min(day_col).alias("first_day"))
-    j = e.join(first, entity_col)
-    months = (
-        (F.year(F.to_date(day_col)) - F.year(F.to_date("first_day"))) * 12
-        + F.month(F.to_date(day_col))
-        - F.month(F.to_date("first_day"))
+    entities = events.where(F.col(entity_col).isNotNull()).groupBy(entity_col).agg(
+        F.collect_set(F.trunc(F.to_date(day_col), "month")).alias("months")
     )
     active = (
-        j.select(F.substring("first_day", 1, 7).alias("cohort_month"), months.cast("int").alias("months_since"),
-                 entity_col)
-        .distinct()
-        .groupBy("cohort_month", "months_since")
+        entities.select(F.array_min("months").alias("first_month"), F.explode("months").alias("month"))
+        .groupBy(
+            F.date_format("first_month", "yyyy-MM").alias("cohort_month"),
+            F.months_between("month", "first_month").cast("int").alias("months_since"),
+        )
         .agg(F.count(F.lit(1)).cast("bigint").alias("active"))
     )
-    sizes = first.groupBy(F.substring("first_day", 1, 7).alias("cohort_month")).agg(
-        F.count(F.lit(1)).cast("bigint").alias("cohort_size")
-    )
-    out = active.join(sizes, "cohort_month")
+    first_active = F.when(F.col("months_since") == 0, F.col("active"))
+    out = active.withColumn("cohort_size", F.max(first_active).over(Window.partitionBy("cohort_month")))
     return out.select(
         "cohort_month", "months_since", "active", "cohort_size",
         safe_ratio(F.col("active"), F.col("cohort_size")).alias("retention"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from orderlake import jobs
 from orderlake.plans import learning
+from orderlake.plans.customers import cohort_retention
 from orderlake.plans.layers import order_delivery_days
 
 
@@ -152,9 +153,26 @@ def test_forecast_backtest_beats_the_flat_mean(spark, medium):
     assert err <= flat_err * 1.25
 
 
-def test_delivery_days_are_signed_calendar_days(spark, small):
-    rows = order_delivery_days(jobs.Inputs(spark, small).silver).where(F.col("delivery_days") < 0).count()
-    assert rows >= 0
+def test_delivery_days_are_signed_calendar_days(spark):
+    silver = spark.sql(
+        """SELECT '2020-03-02' ingestion_date, id order_id, 'delivered' order_status,
+                  timestamp'2020-03-02 00:10:00' order_purchase_timestamp, delivered order_delivered_customer_date
+           FROM VALUES ('before', timestamp'2020-03-01 23:50:00'), ('same', timestamp'2020-03-02 23:59:00'),
+                       ('after', timestamp'2020-03-05 00:00:00'), ('open', NULL) AS t(id, delivered)"""
+    )
+    days = {r.order_id: r.delivery_days for r in order_delivery_days(silver).collect()}
+    assert days == {"before": -1, "same": 0, "after": 3, "open": None}
+
+
+def test_cohorts_reduce_a_busy_entity_before_the_shuffle(spark):
+    rows = [("busy", f"2020-0{month}-{day:02}") for month in (1, 3) for day in range(1, 29)] * 20
+    rows += [("late", "2020-03-31"), ("late", "2021-01-01"), ("once", "2020-01-31"), (None, "2020-01-01")]
+    got = cohort_retention(spark.createDataFrame(rows, "seller string, ingestion_date string"), "seller")
+    assert sorted(map(tuple, got.collect())) == [
+        ("2020-01", 0, 2, 2, 1.0), ("2020-01", 2, 1, 2, 0.5), ("2020-03", 0, 1, 1, 1.0), ("2020-03", 10, 1, 1, 1.0),
+    ]
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "partial_collect_set" in plan
 
 
 def test_delivery_days_by_seller_state_against_exact_values(spark, medium):
