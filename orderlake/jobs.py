@@ -427,7 +427,8 @@ def monthly_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def seller_cohort_activity(spark: SparkSession, source_dir: str) -> DataFrame:
-    return customers.seller_cohort_activity(Inputs(spark, source_dir).lines)
+    i = Inputs(spark, source_dir)
+    return customers.seller_cohort_activity(order_model.order_lines(i.items, i.model))
 
 
 def purchase_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
