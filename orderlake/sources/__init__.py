@@ -1,6 +1,6 @@
 """Sources and sinks: source tables, day-partitioned lake tables, CSV files and JDBC databases."""
 
-from orderlake.sources.files import csv_header, csv_scan, load_datasets, write_csv
+from orderlake.sources.files import csv_headers, csv_scan, load_datasets, write_csv
 from orderlake.sources.jdbc import jdbc_replace_table, jdbc_scan, range_predicates
 from orderlake.sources.lake import (
     LakeTable,
@@ -15,7 +15,7 @@ from orderlake.sources.lake import (
 )
 
 __all__ = [
-    "csv_header",
+    "csv_headers",
     "csv_scan",
     "jdbc_replace_table",
     "jdbc_scan",

@@ -28,6 +28,13 @@ from pyspark.sql import types as T
 from orderlake.operators.days import DAY_COLUMN, day_in, day_range, days_between
 
 
+#: Folders inside a day that hold the rows of one streamed batch each.
+BATCH_COLUMN = "batch"
+BATCH_PREFIX = f"{BATCH_COLUMN}="
+#: Up to so many days are listed by name instead of all.
+LISTED_BY_NAME = 1000
+
+
 @dataclass(frozen=True)
 class LakeTable:
     """A day-partitioned table: its location, file format and partition column.
@@ -63,54 +70,42 @@ def _fs_path(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def table_exists(spark: SparkSession, table: LakeTable) -> bool:
-    """True when the table holds at least one day folder (a folder left by a write of no rows,
-    or whose days were all cleared, counts as absent)."""
-    return bool(stored_days(spark, table))
-
-
-def stored_days(spark: SparkSession, table: LakeTable) -> list[str]:
-    """Days that have a partition folder, from one directory listing (no data read)."""
-    fs, p = _fs_path(spark, table.path)
-    if not fs.exists(p):
-        return []
-    prefix = f"{table.partition_col}="
-    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p, f"{prefix}*")
-    statuses = fs.globStatus(pattern)
-    if statuses is None:
-        return []
-    paths = spark.sparkContext._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(statuses)
-    return sorted(str(x).rpartition("/")[2][len(prefix) :] for x in paths)
-
-
-def _day_files(spark: SparkSession, table: LakeTable, days: Sequence[str]) -> dict[str, frozenset]:
-    """Data file names currently stored for each named day (empty set when absent).
+def _entries(spark: SparkSession, table: LakeTable, days: Sequence[str] | None = None) -> dict[str, frozenset]:
+    """Names in the folder of each stored day (or of the named ``days``): data files and streamed batches.
 
-    One glob over the partition folders instead of one listing per day.
+    One glob that lists only the wanted folders, or all of them for a very long list of days;
+    a day without data is left out.
     """
     fs, root = _fs_path(spark, table.path)
     jvm = spark.sparkContext._jvm
-    out: dict[str, set] = {d: set() for d in days}
-    statuses = fs.globStatus(jvm.org.apache.hadoop.fs.Path(root, f"{table.partition_col}=*/*"))
-    if statuses is None:
-        return {d: frozenset() for d in days}
     prefix = f"{table.partition_col}="
+    wanted = "*" if days is None or len(days) > LISTED_BY_NAME else "{" + ",".join(days) + "}"
+    statuses = fs.globStatus(jvm.org.apache.hadoop.fs.Path(root, f"{prefix}{wanted}/[^._]*"))
+    if not statuses:
+        return {}
+    out: dict[str, set] = {}
     for path in map(str, jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(statuses)):
-        parent, _, name = path.rpartition("/")
-        day = parent.rpartition("/")[2]
-        if not day.startswith(prefix) or name.startswith((".", "_")):
-            continue
-        d = day[len(prefix) :]
-        if d in out:
-            out[d].add(name)
-    return {d: frozenset(v) for d, v in out.items()}
+        folder, _, name = path.rpartition("/")
+        out.setdefault(folder.rpartition("/")[2][len(prefix) :], set()).add(name)
+    named = out.keys() if days is None else out.keys() & set(days)
+    return {day: frozenset(out[day]) for day in sorted(named)}
 
 
-def _drop_day(spark: SparkSession, table: LakeTable, day: str) -> None:
-    fs, root = _fs_path(spark, table.path)
-    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root, f"{table.partition_col}={day}")
-    if fs.exists(p):
-        fs.delete(p, True)
+def table_exists(spark: SparkSession, table: LakeTable) -> bool:
+    """True when the table holds data for at least one day (a folder left by a write of no rows,
+    or whose days were all cleared, counts as absent)."""
+    return bool(_entries(spark, table))
+
+
+def stored_days(spark: SparkSession, table: LakeTable) -> list[str]:
+    """Days that have data files, from a listing of names (no data read)."""
+    return list(_entries(spark, table))
+
+
+def _clear_day(spark: SparkSession, table: LakeTable, day: str, schema: T.StructType) -> None:
+    """Overwrite one day with no rows, which leaves its folder without data files."""
+    none = spark.createDataFrame([], schema).write.format(table.fmt).partitionBy(table.partition_col)
+    none.mode("overwrite").option("partitionOverwriteMode", "static").save(_day_dir(table, day))
 
 
 # ---------------------------------------------------------------------- reads
@@ -120,43 +115,45 @@ def _day_dir(table: LakeTable, day: str) -> str:
     return f"{table.path.rstrip('/')}/{table.partition_col}={day}"
 
 
-def _read_schema(spark: SparkSession, table: LakeTable, days: Sequence[str] | None = None) -> T.StructType:
+def _read_schema(spark: SparkSession, table: LakeTable, entries: dict[str, frozenset]) -> T.StructType:
     """Stored schema with the partition column as text, never an inferred date.
 
-    Taken from the declared schema, else from the footer of one stored file,
-    so no listing of the whole table is needed.
+    Taken from the declared schema, else from one stored file or streamed batch.
     """
     if table.schema is not None:
         return table.schema
-    fs, root = _fs_path(spark, table.path)
-    sample = None
-    for day in days if days is not None else stored_days(spark, table):
-        for st in fs.listStatus(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_day_dir(table, day))):
-            name = st.getPath().getName()
-            if st.isFile() and not name.startswith((".", "_")):
-                sample = st.getPath().toString()
-                break
-        if sample:
-            break
-    if sample is None:
-        raise FileNotFoundError(f"table at {table.path} holds no data files")
-    inferred = spark.read.format(table.fmt).options(**table.options).load(sample).schema
+    day, names = next(iter(entries.items()))
+    inferred = spark.read.format(table.fmt).options(**table.options).load(f"{_day_dir(table, day)}/{min(names)}").schema
     fields = [f for f in inferred.fields if f.name != table.partition_col]
     return T.StructType(fields + [T.StructField(table.partition_col, T.StringType(), True)])
 
 
-def _reader(spark: SparkSession, table: LakeTable, days: Sequence[str] | None = None):
-    schema = _read_schema(spark, table, days)
+def _load(spark: SparkSession, table: LakeTable, entries: dict[str, frozenset], whole: bool) -> DataFrame:
+    """Rows of the days in ``entries``; ``whole`` says that these are all days of the table.
+
+    Streams keep each batch in a folder of its own inside the day. Spark reads only folders of
+    equal depth together, so those are read apart from the files that lie in the day itself.
+    """
+    schema = _read_schema(spark, table, entries)
     reader = spark.read.format(table.fmt).options(**{**table.options, **table.read_options})
-    return reader.schema(schema).option("basePath", table.path)
+    reader = reader.schema(schema).option("basePath", table.path)
+    streamed = {d for d, names in entries.items() if any(n.startswith(BATCH_PREFIX) for n in names)}
+    if not streamed:
+        return reader.load(table.path if whole else [_day_dir(table, d) for d in entries])
+    rows = reader.load([f"{_day_dir(table, d)}/{BATCH_PREFIX}*" for d in entries if d in streamed]).select(*schema.names)
+    direct = [d for d, names in entries.items() if any(not n.startswith(BATCH_PREFIX) for n in names)]
+    if direct:
+        files = [f"{_day_dir(table, d)}/part-*" if d in streamed else _day_dir(table, d) for d in direct]
+        rows = rows.unionByName(reader.load(files).select(*schema.names))
+    return rows
 
 
 def table_scan(spark: SparkSession, table: LakeTable) -> DataFrame:
     """All days of a table. A missing table raises ``FileNotFoundError`` naming its location."""
-    days = stored_days(spark, table)
-    if not days:
+    entries = _entries(spark, table)
+    if not entries:
         raise FileNotFoundError(f"table not found at {table.path}")
-    return _reader(spark, table, days).load(table.path)
+    return _load(spark, table, entries, whole=True)
 
 
 def partition_scan(
@@ -172,16 +169,15 @@ def partition_scan(
     partition predicate stays in the plan (``PartitionFilters``). A day
     without a folder contributes no rows; a missing table is an error.
     """
-    stored = stored_days(spark, table)
-    if not stored:
-        raise FileNotFoundError(f"table not found at {table.path}")
     s, e = day_range(start, end)
-    wanted = set(days) if days is not None else set(days_between(s, e))
-    present = [d for d in stored if d in wanted]
+    wanted = sorted(set(days)) if days is not None else days_between(s, e)
+    present = _entries(spark, table, wanted)
     if not present:
-        return spark.createDataFrame([], _read_schema(spark, table, stored))
-    df = _reader(spark, table, present).load([_day_dir(table, d) for d in present])
-    return df.where(day_in(table.partition_col, present))
+        entries = _entries(spark, table)
+        if not entries:
+            raise FileNotFoundError(f"table not found at {table.path}")
+        return spark.createDataFrame([], _read_schema(spark, table, entries))
+    return _load(spark, table, present, whole=False).where(day_in(table.partition_col, list(present)))
 
 
 # --------------------------------------------------------------------- writes
@@ -193,10 +189,10 @@ def _comparable(schema: T.StructType) -> list[tuple[str, str]]:
 
 def check_schema(spark: SparkSession, df: DataFrame, table: LakeTable) -> None:
     """Raise ``ValueError`` when ``df`` does not have the stored columns and types."""
-    days = stored_days(spark, table)
-    if not days:
+    entries = _entries(spark, table)
+    if not entries:
         return
-    stored = _comparable(_read_schema(spark, table, days))
+    stored = _comparable(_read_schema(spark, table, entries))
     given = _comparable(df.schema)
     if sorted(stored) != sorted(given):
         raise ValueError(f"schema of new rows {given} differs from the table at {table.path}: {stored}")
@@ -251,17 +247,17 @@ def replace_partitions(
         )
     )
     guarded = df.withColumn(pc, guard.cast("string"))
-    before = _day_files(spark, table, names)
+    before = _entries(spark, table, names)
     (
         _writer(guarded, table)
         .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .save(table.path)
     )
-    after = _day_files(spark, table, names)
-    written = [d for d in names if after[d] and after[d] != before[d]]
+    after = _entries(spark, table, names)
+    written = [d for d in after if after[d] != before.get(d)]
     if clear_missing:
-        for d in names:
+        for d in after:
             if d not in written:
-                _drop_day(spark, table, d)
+                _clear_day(spark, table, d, df.schema)
     return written

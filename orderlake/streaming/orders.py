@@ -8,7 +8,8 @@ and every micro-batch rewrites only the days or buckets it touches.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,7 @@ from orderlake.operators.days import DAY_COLUMN
 from orderlake.operators.dedup import keep_first
 from orderlake.plans.layers import gold_daily_summary, parse_timestamps
 from orderlake.schemas import RAW_ORDER_COLUMNS, SOURCE_SCHEMAS
-from orderlake.sources.files import csv_header, csv_scan
+from orderlake.sources.files import csv_headers, csv_scan
 from orderlake.sources.lake import LakeTable, lake_layout, replace_partitions, table_exists, table_scan
 from orderlake.streaming.sinks import append_batch, touched_keys, upsert_partitions
 
@@ -286,10 +287,15 @@ def start_csv_drop_ingest(
         spark = batch.sparkSession
         # Paths arrive as URIs, in which a blank is %20.
         files = sorted(unquote(r[0]) for r in batch.select("_file").distinct().collect())
-        accepted, rejected = [], []
-        for f in files:
-            missing = [c for c in required if c not in csv_header(spark, f)]
-            (rejected.append((f, ",".join(missing), int(batch_id))) if missing else accepted.append(f))
+        if not files:
+            return
+        accepted, rejected = {}, []
+        for names, having in csv_headers(spark, files).items():
+            missing = ",".join(c for c in required if c not in names)
+            if missing:
+                rejected += [(f, missing, int(batch_id)) for f in having]
+            else:
+                accepted[names] = having
         if rejected:
             rej = spark.createDataFrame(rejected, "file string, missing_columns string, batch_id bigint")
             rej.write.mode("overwrite").parquet(f"{rejects_path.rstrip('/')}/batch={int(batch_id)}")
@@ -301,15 +307,13 @@ def start_csv_drop_ingest(
     return _trigger(w, available_now).start()
 
 
-def _read_by_header(spark: SparkSession, files: Sequence[str], schema) -> DataFrame:
-    """Accepted files read with columns matched by header name, all as text."""
-    out = None
-    for f in files:
-        names = csv_header(spark, f)
+def _read_by_header(spark: SparkSession, files: Mapping[tuple[str, ...], Sequence[str]], schema) -> DataFrame:
+    """Files read with columns matched by header name, all as text; those with one header are read together."""
+    parts = []
+    for names, having in files.items():
         text = T.StructType([T.StructField(n, T.StringType(), True) for n in names])
-        df = csv_scan(spark, f, text, null_tokens=()).select(*[F.col(c.name) for c in schema.fields])
-        out = df if out is None else out.unionByName(df)
-    return out
+        parts.append(csv_scan(spark, having, text, null_tokens=()).select(*[F.col(c.name) for c in schema.fields]))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def read_rejects(spark: SparkSession, rejects_path: str) -> DataFrame:

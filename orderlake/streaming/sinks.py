@@ -6,7 +6,8 @@ idempotent per batch, which together with the checkpoint gives
 exactly-once results:
 
 * :func:`append_batch` writes the batch under ``<day>/batch=<id>`` with
-  dynamic partition overwrite, so a replay rewrites only its own folders;
+  dynamic partition overwrite, so a replay rewrites only its own folders. The scans of
+  ``sources.lake`` read such days like any other, and replacing a day replaces its batches;
 * :func:`upsert_partitions` merges the batch into the stored rows of the
   partitions it touches and replaces those partitions, and merging the same
   rows twice gives the same result.
@@ -19,9 +20,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.sources.lake import LakeTable, replace_partitions, stored_days, table_exists, table_scan
-
-BATCH_COLUMN = "batch"
+from orderlake.sources.lake import BATCH_COLUMN, LakeTable, replace_partitions, stored_days, table_scan
 
 
 def append_batch(df: DataFrame, path: str, batch_id: int, partition_col: str = "ingestion_date") -> None:
@@ -37,9 +36,8 @@ def append_batch(df: DataFrame, path: str, batch_id: int, partition_col: str = "
 
 
 def read_appended(spark: SparkSession, path: str, columns: Sequence[str], partition_col: str = "ingestion_date"):
-    """All rows appended by :func:`append_batch`, with the partition column as text."""
-    df = spark.read.option("basePath", path).parquet(path)
-    return df.select(*[F.col(c).cast("string") if c == partition_col else F.col(c) for c in columns])
+    """The given columns of a table that :func:`append_batch` writes to."""
+    return table_scan(spark, LakeTable(path, partition_col=partition_col)).select(*columns)
 
 
 def touched_keys(df: DataFrame, col: str) -> list[str]:
@@ -63,7 +61,7 @@ def upsert_partitions(
     if not keys:
         return []
     rows = batch
-    if table_exists(spark, table) and set(keys) & set(stored_days(spark, table)):
+    if set(keys) & set(stored_days(spark, table)):
         stored = table_scan(spark, table).where(F.col(table.partition_col).isin(keys))
         rows = stored.select(*batch.columns).unionByName(batch)
     # Cut the lineage to the partitions being replaced before overwriting them.

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 
 from helpers import assert_same_rows
 from orderlake.plans.layers import bronze_all_days, gold_daily_summary, silver_orders
-from orderlake.schemas import SOURCE_SCHEMAS
-from orderlake.sources.lake import lake_layout, table_scan
+from orderlake.plans.layer_runs import build_bronze, build_gold, build_silver
+from orderlake.schemas import RAW_ORDER_COLUMNS, SOURCE_SCHEMAS
+from orderlake.sources.lake import lake_layout, replace_partitions, stored_days, table_scan
 from orderlake.streaming import orders as so
 from orderlake.streaming.sinks import append_batch, read_appended
 
@@ -61,3 +62,57 @@ def test_streamed_silver_and_gold_do_not_depend_on_arrival_order(spark, data_roo
     assert_same_rows(table_scan(spark, layout["silver"]).select(*silver.columns).collect(), silver.collect())
     gold = gold_daily_summary(silver)
     assert_same_rows(table_scan(spark, layout["gold"]).select(*gold.columns).collect(), gold.collect())
+
+
+def test_batch_layers_build_on_streamed_bronze(spark, data_root, tmp_dir):
+    orders = spark.read.parquet(f"{data_root}/sf0.001/shop_orders.parquet").where("order_purchase_timestamp < '2017-03-01'")
+    bronze = bronze_all_days(orders)
+    lake, days = f"{tmp_dir}/lake", sorted(r[0] for r in bronze.select("ingestion_date").distinct().collect())
+    table = lake_layout(lake)["bronze"]
+    # The first days come from a daily run; of the others, the last one gets rows both ways.
+    build_bronze(orders, lake, days[:5])
+    append_batch(bronze.where(~bronze["ingestion_date"].isin(days[:5])), table.path, 3)
+    late = bronze.where(bronze["ingestion_date"] == days[0])
+    append_batch(late, table.path, 4)
+    append_batch(late, table.path, 4)
+    want = bronze.unionByName(late)
+    assert_same_rows(table_scan(spark, table).select(*bronze.columns).collect(), want.collect())
+    build_silver(spark, lake, days)
+    build_gold(spark, lake, days)
+    gold = gold_daily_summary(silver_orders(bronze))
+    assert_same_rows(table_scan(spark, lake_layout(lake)["gold"]).select(*gold.columns).collect(), gold.collect())
+    replace_partitions(late, table, days[:2])
+    assert stored_days(spark, table) == [days[0], *days[2:]]
+    kept = bronze.where(bronze["ingestion_date"] != days[1])
+    assert_same_rows(table_scan(spark, table).select(*bronze.columns).collect(), kept.collect())
+
+
+def _drop(folder, name, columns, *orders):
+    """Made-up orders as a headed CSV file; columns not named here are left empty."""
+    lines = [",".join(columns), *(",".join(order.get(c, "") for c in columns) for order in orders)]
+    with open(os.path.join(folder, name), "w") as out:
+        out.write("\n".join(lines) + "\n")
+
+
+def test_csv_drops_match_columns_by_name_and_survive_a_restart(spark, tmp_dir):
+    drops, columns = f"{tmp_dir}/drops", list(RAW_ORDER_COLUMNS)
+    os.makedirs(drops)
+
+    def order(name):
+        return {"order_id": name, "order_status": "shipped", "order_purchase_timestamp": "2017-11-24 10:00:00"}
+
+    def run():
+        files = spark.readStream.text(drops).select(F.col("_metadata.file_path").alias("_file"))
+        so.start_csv_drop_ingest(files, f"{tmp_dir}/bronze", f"{tmp_dir}/rejects", f"{tmp_dir}/ckpt").awaitTermination()
+        found = read_appended(spark, f"{tmp_dir}/bronze", ["order_id", "order_status", "ingestion_date"]).collect()
+        return sorted(map(tuple, found))
+
+    _drop(drops, "orders nov.csv", columns, order("a"), order("b"))
+    _drop(drops, "reordered.csv", columns[::-1], order("c"))
+    _drop(drops, "no status.csv", [c for c in columns if c != "order_status"], order("d"))
+    want = [(name, "shipped", "2017-11-24") for name in "abc"]
+    assert run() == want
+    _drop(drops, "later.csv", columns, order("e"))
+    assert run() == [*want, ("e", "shipped", "2017-11-24")]
+    rejects = so.read_rejects(spark, f"{tmp_dir}/rejects").collect()
+    assert [(os.path.basename(r["file"]), r["missing_columns"]) for r in rejects] == [("no status.csv", "order_status")]
