@@ -3,6 +3,8 @@
 Commands:
   run-day  --source DIR --lake DIR --day yyyy-MM-dd [--on-empty keep|clear]
   backfill --source DIR --lake DIR --start yyyy-MM-dd --end yyyy-MM-dd [--only-missing] [--on-empty ...]
+  run-layer --lake DIR --layer bronze|silver|gold --start yyyy-MM-dd --end yyyy-MM-dd [--source DIR] [--follow]
+                                                  retry one layer from the stored layer before it
   job      --source DIR --name JOB [--output DIR]   run any job of ``orderlake.jobs`` and show or store it
 
 ``--source`` is a folder of ``<table>.parquet`` source tables. A bad day
@@ -44,11 +46,20 @@ def main(argv: list[str] | None = None) -> int:
     bf.add_argument("--end", required=True, type=_day)
     bf.add_argument("--only-missing", action="store_true")
     bf.add_argument("--on-empty", default="keep", choices=layer_runs.ON_EMPTY)
+    rl = sub.add_parser("run-layer")
+    rl.add_argument("--source", help="needed for bronze only")
+    rl.add_argument("--lake", required=True)
+    rl.add_argument("--layer", required=True, choices=layer_runs.LAYERS)
+    rl.add_argument("--start", required=True, type=_day)
+    rl.add_argument("--end", required=True, type=_day)
+    rl.add_argument("--follow", action="store_true", help="rebuild the later layers too")
     jb = sub.add_parser("job")
     jb.add_argument("--source", required=True)
     jb.add_argument("--name", required=True)
     jb.add_argument("--output")
     args = parser.parse_args(argv)
+    if args.command == "run-layer" and args.layer == "bronze" and not args.source:
+        parser.error("bronze needs --source")
 
     spark = SparkSession.builder.appName(f"orderlake-{args.command}").getOrCreate()
     if args.command == "job":
@@ -61,6 +72,10 @@ def main(argv: list[str] | None = None) -> int:
         else:
             df.show(50, truncate=False)
         return 0
+    if args.command == "run-layer":
+        source = read_source(spark, args.source, "shop_orders") if args.layer == "bronze" else None
+        print(layer_runs.run_layer(spark, args.lake, args.layer, args.start, args.end, source, args.follow))
+        return 0
     orders = read_source(spark, args.source, "shop_orders")
     if args.command == "run-day":
         out = layer_runs.run_day(orders, args.lake, args.day, on_empty=args.on_empty)

@@ -2,7 +2,9 @@ import os
 
 import pytest
 
+from helpers import assert_same_rows
 from orderlake.__main__ import main
+from orderlake.plans.layer_runs import backfill, read_gold
 
 
 def test_bad_day_exits_before_any_write(spark, data_root, tmp_dir):
@@ -15,3 +17,15 @@ def test_bad_day_exits_before_any_write(spark, data_root, tmp_dir):
 def test_run_day_builds_the_three_layers(spark, data_root, tmp_dir):
     assert main(["run-day", "--source", f"{data_root}/sf0.001", "--lake", f"{tmp_dir}/lake", "--day", "2017-11-24"]) == 0
     assert sorted(os.listdir(f"{tmp_dir}/lake")) == ["bronze", "gold", "silver"]
+
+
+def test_one_layer_is_retried_without_the_source(spark, data_root, tmp_dir):
+    lake, days = f"{tmp_dir}/lake", ["--start", "2017-11-24", "--end", "2017-11-25"]
+    with pytest.raises(FileNotFoundError, match="bronze"):
+        main(["run-layer", "--lake", lake, "--layer", "silver", *days])
+    assert main(["run-layer", "--lake", lake, "--layer", "bronze", "--source", f"{data_root}/sf0.001", *days]) == 0
+    assert os.listdir(lake) == ["bronze"]
+    assert main(["run-layer", "--lake", lake, "--layer", "silver", "--follow", *days]) == 0
+    orders = spark.read.parquet(f"{data_root}/sf0.001/shop_orders.parquet")
+    want = backfill(orders, f"{tmp_dir}/other", "2017-11-24", "2017-11-25")
+    assert_same_rows(read_gold(spark, lake, "2017-11-24", "2017-11-25").collect(), want.collect())
