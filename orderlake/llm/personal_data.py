@@ -4,8 +4,9 @@ Regular expressions propose spans, checks of their digits confirm them (Luhn for
 payment cards, the remainder by 97 for bank accounts), and words shortly before a
 span raise its score. A kind whose form alone proves little needs such a word.
 
-Repeated groups in the patterns are possessive: they then match the same text
-without recursion, so very long runs can't exhaust the stack.
+Repeated groups of any length are possessive, so very long runs can't exhaust the stack.
+What follows such a group never begins with a character that the group could give back.
+An account number has the length its country fixes, so it ends before the next word.
 """
 
 from __future__ import annotations
@@ -24,6 +25,28 @@ _FOUND = "struct<at:int,hits:array<struct<start:int,end:int,hit:string,before:st
 CONTEXT = 40
 ACCEPTED = 0.5
 
+#: Countries by the length of their account numbers, with those that use the format unregistered.
+ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR",
+    27: "BI BL CF CG CM DJ FR GA GF GP GQ GR IT KM MC MF MG MQ MR NC PF PM RE SM TD TF WF YT",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
+
+
+def _account_pattern() -> str:
+    """Matches the first four characters of an account number; the whole number is group 1.
+
+    What only looks like the start of a number can so not hide a number that begins within its length.
+    """
+    forms = (
+        rf"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{length - 4}}}"
+        for length, countries in ACCOUNT_LENGTHS.items()
+    )
+    return rf"(?<![A-Za-z0-9])(?=((?:{'|'.join(forms)})(?![A-Za-z0-9])))[A-Z]{{2}}[0-9]{{2}}"
+
 
 def _digits(hit: Column) -> Column:
     return F.regexp_replace(hit, "[^0-9]", "")
@@ -68,6 +91,10 @@ class Kind:
     words: str
     #: A character without which the pattern can't match, to skip most texts cheaply.
     needs: str = ""
+    #: The group of the pattern that holds the span, which starts where the match does.
+    group: int = 0
+    #: The length of every match, if the span goes on after it.
+    matched: int | None = None
 
 
 KINDS = (
@@ -77,7 +104,7 @@ KINDS = (
     Kind("card", r"[0-9]([\x20-]?[0-9])++", _luhn, 0.7, "card|visa|credit|payment|carte|karte|tarjeta"),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda hit: F.length(_digits(hit)).between(9, 15), 0.6,
          r"phone|\btel\b|call|mobile|fax|telefon|tél", "+"),
-    Kind("account", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(\x20?[A-Z0-9]){11,30}+(?![A-Za-z0-9])", _account, 0.8, "iban|account|konto|compte|cuenta"),
+    Kind("account", _account_pattern(), _account, 0.8, "iban|account|konto|compte|cuenta", group=1, matched=4),
     Kind("local_phone", r"(?<![0-9.+-])(?<!\+[0-9]{1,3}\x20?)\(?[0-9]{3}\)?[\x20.-][0-9]{3}[.-][0-9]{4}(?![0-9])", lambda hit: F.lit(True), 0.3,
          r"phone|\btel\b|call|mobile|fax|telefon|tél", "-"),
 )
@@ -85,7 +112,7 @@ KINDS = (
 
 def _spans(text: Column, kind: Kind) -> Column:
     """All confirmed spans of a kind. What lies between the matches gives their places."""
-    hits = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
+    hits = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(kind.group))
     between = F.slice(F.split(text, kind.pattern, -1), 1, F.size(hits))
     pairs = F.zip_with(between, hits, lambda gap, hit: F.struct(gap.alias("gap"), hit.alias("hit")))
 
@@ -93,7 +120,7 @@ def _spans(text: Column, kind: Kind) -> Column:
         start = found["at"] + F.char_length(pair["gap"])
         end = start + F.char_length(pair["hit"])
         hit = F.struct(start.alias("start"), end.alias("end"), pair["hit"].alias("hit"), F.right(pair["gap"], F.lit(CONTEXT)).alias("before"))
-        return F.struct(end.alias("at"), F.array_append(found["hits"], hit).alias("hits")).cast(_FOUND)
+        return F.struct((start + kind.matched if kind.matched else end).alias("at"), F.array_append(found["hits"], hit).alias("hits")).cast(_FOUND)
 
     none = F.struct(F.lit(0).alias("at"), F.array().alias("hits")).cast(_FOUND)
     placed = F.aggregate(pairs, none, add, lambda found: found["hits"])

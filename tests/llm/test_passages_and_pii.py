@@ -96,3 +96,17 @@ def test_added_kinds_and_masking(spark):
     ]
     docs = spark.createDataFrame([(i, t) for i, t, _ in rows], "doc_id int, text string")
     assert {r.doc_id: r.text for r in mask_personal_data(docs).collect()} == {i: w for i, _, w in rows}
+
+
+def test_accounts_end_before_the_next_word(spark):
+    # Invented payment lines around published examples of account numbers.
+    rows = [
+        ("IBAN DE89 3704 0044 0532 0130 00 Please pay", "IBAN [ACCOUNT] Please pay"),
+        ("DE89370400440532013000 Bank", "[ACCOUNT] Bank"),
+        ("DE89 3704 0044 0532 0130 00 BIC COBADEFF", "[ACCOUNT] BIC COBADEFF"),
+        ("NO93 8601 1117 947 2024 12 GB82 WEST 1234 5698 7654 32 5 EUR", "[ACCOUNT] 2024 12 [ACCOUNT] 5 EUR"),
+        ("ref RO12 DE89 3704 0044 0532 0130 00", "ref RO12 [ACCOUNT]"),
+        ("DE89 3704 0044 0532 0130 001", "DE89 3704 0044 0532 0130 001"),
+    ]
+    docs = spark.createDataFrame(list(enumerate(t for t, _ in rows)), "doc_id int, text string")
+    assert [r.text for r in mask_personal_data(docs).orderBy("doc_id").collect()] == [w for _, w in rows]
