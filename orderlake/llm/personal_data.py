@@ -1,8 +1,8 @@
 """Finding and masking personal data with DataFrame functions alone.
 
 Regular expressions propose spans, checks of their digits confirm them (Luhn for
-payment cards, the remainder by 97 for bank accounts), and words shortly before a
-span raise its score. A kind whose form alone proves little needs such a word.
+payment cards, the remainder by 97 for bank accounts), and words shortly before or
+after a span raise its score. A kind whose form alone proves little needs such a word.
 
 Repeated groups of any length are possessive, so very long runs can't exhaust the stack.
 What follows such a group never begins with a character that the group could give back.
@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from orderlake.llm.tables import plain
 
 SPAN = "struct<kind:string,start:int,end:int,score:double>"
-_FOUND = "struct<at:int,hits:array<struct<start:int,end:int,hit:string,before:string>>>"
-#: How many code points before a span are searched for context words.
+_FOUND = "struct<at:int,hits:array<struct<start:int,end:int,hit:string>>>"
+#: How many code points before and after a span are searched for context words.
 CONTEXT = 40
 ACCEPTED = 0.5
 
@@ -45,7 +45,7 @@ def _account_pattern() -> str:
         rf"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{length - 4}}}"
         for length, countries in ACCOUNT_LENGTHS.items()
     )
-    return rf"(?<![A-Za-z0-9])(?=((?:{'|'.join(forms)})(?![A-Za-z0-9])))[A-Z]{{2}}[0-9]{{2}}"
+    return rf"(?=[A-Z]{{2}}[0-9]{{2}})(?<![A-Za-z0-9])(?=((?:{'|'.join(forms)})(?![A-Za-z0-9])))[A-Z]{{2}}[0-9]{{2}}"
 
 
 def _digits(hit: Column) -> Column:
@@ -105,8 +105,8 @@ KINDS = (
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda hit: F.length(_digits(hit)).between(9, 15), 0.6,
          r"phone|\btel\b|call|mobile|fax|telefon|tél", "+"),
     Kind("account", _account_pattern(), _account, 0.8, "iban|account|konto|compte|cuenta", group=1, matched=4),
-    Kind("local_phone", r"(?<![0-9.+-])(?<!\+[0-9]{1,3}\x20?)\(?[0-9]{3}\)?[\x20.-][0-9]{3}[.-][0-9]{4}(?![0-9])", lambda hit: F.lit(True), 0.3,
-         r"phone|\btel\b|call|mobile|fax|telefon|tél", "-"),
+    Kind("local_phone", r"(?=[(0-9])(?<![0-9.+-])(?<!\+[0-9]{1,3}\x20?)\(?[0-9]{3}\)?[\x20.-][0-9]{3}[.-][0-9]{4}(?![0-9])", lambda hit: F.lit(True), 0.3,
+         r"phone|\btel\b|call|mobile|fax|telefon|tél"),
 )
 
 
@@ -119,7 +119,7 @@ def _spans(text: Column, kind: Kind) -> Column:
     def add(found: Column, pair: Column) -> Column:
         start = found["at"] + F.char_length(pair["gap"])
         end = start + F.char_length(pair["hit"])
-        hit = F.struct(start.alias("start"), end.alias("end"), pair["hit"].alias("hit"), F.right(pair["gap"], F.lit(CONTEXT)).alias("before"))
+        hit = F.struct(start.alias("start"), end.alias("end"), pair["hit"].alias("hit"))
         return F.struct((start + kind.matched if kind.matched else end).alias("at"), F.array_append(found["hits"], hit).alias("hits")).cast(_FOUND)
 
     none = F.struct(F.lit(0).alias("at"), F.array().alias("hits")).cast(_FOUND)
@@ -127,7 +127,9 @@ def _spans(text: Column, kind: Kind) -> Column:
     good = F.filter(placed, lambda x: kind.confirmed(x["hit"]))
 
     def scored(x: Column) -> Column:
-        near = F.when(x["before"].rlike(f"(?i){kind.words}"), 0.2).otherwise(0.0)
+        first = F.greatest(x["start"] - CONTEXT, F.lit(0))
+        around = F.substring(text, first + 1, x["start"] - first), F.substring(text, x["end"] + 1, F.lit(CONTEXT))
+        near = F.when(F.concat_ws("\n", *around).rlike(f"(?i){kind.words}"), 0.2).otherwise(0.0)
         return F.struct(F.lit(kind.name), x["start"], x["end"], F.lit(kind.score) + near).cast(SPAN)
 
     spans = F.filter(F.transform(good, scored), lambda x: x["score"] >= ACCEPTED)

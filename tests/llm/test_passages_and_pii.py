@@ -110,3 +110,16 @@ def test_accounts_end_before_the_next_word(spark):
     ]
     docs = spark.createDataFrame(list(enumerate(t for t, _ in rows)), "doc_id int, text string")
     assert [r.text for r in mask_personal_data(docs).orderBy("doc_id").collect()] == [w for _, w in rows]
+
+
+def test_local_phones_with_dots_and_words_around_them(spark):
+    # Invented contact lines.
+    rows = [
+        ("call 555.867.5309", "call [LOCAL_PHONE]"),
+        ("555-867-5309 is my mobile", "[LOCAL_PHONE] is my mobile"),
+        ("phone: 555-867-5309, 555-867-5310", "phone: [LOCAL_PHONE], [LOCAL_PHONE]"),
+        ("555.867.5309 is a part", "555.867.5309 is a part"),
+        ("555-867-5309" + " " * 40 + "mobile", "555-867-5309" + " " * 40 + "mobile"),
+    ]
+    docs = spark.createDataFrame(list(enumerate(t for t, _ in rows)), "doc_id int, text string")
+    assert [r.text for r in mask_personal_data(docs).orderBy("doc_id").collect()] == [w for _, w in rows]
