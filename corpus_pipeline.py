@@ -40,8 +40,8 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, source_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Tokenize the documents and place them in training sequences."""
-    return pack_documents(docs, tokenizer_file("word_bpe_49k.json"))
+    """Tokenize the documents and place their token ids in training sequences."""
+    return pack_documents(docs, tokenizer_file("word_bpe_49k.json"), with_ids=True)
 
 
 STAGES = [
@@ -54,7 +54,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table and return where each document was packed."""
+    """Apply all stages to the ``documents`` table and return the packed pieces with their token ids.
+
+    The ``ids`` of a sequence, joined by offset, are its tokens. The result is stored only until the
+    application ends, so write it where it is to stay.
+    """
     docs = read_source(spark, source_dir, "documents")
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, source_dir), name.replace(" ", "-"))
