@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.llm.tables import by_text, plain
@@ -119,15 +119,28 @@ def train(rows: np.ndarray, wanted: np.ndarray, languages: list[str], epochs: in
     return model
 
 
+def _shared_sample(ids: DataFrame, rows: int) -> DataFrame:
+    """At most ``rows`` of ``doc_id`` and ``lang``, as evenly from all languages as their numbers allow.
+
+    A first choice within 64 lots of each language keeps a large language from meeting in one task.
+    """
+    hashed = ids.withColumn("hash", F.xxhash64("doc_id")).withColumn("lot", F.pmod("hash", F.lit(64)))
+    in_lot = F.row_number().over(Window.partitionBy("lang", "lot").orderBy("hash", "doc_id"))
+    few = hashed.withColumn("place", in_lot).where(F.col("place") <= rows // 32 + 8)
+    in_language = F.row_number().over(Window.partitionBy("lang").orderBy("hash", "doc_id"))
+    return few.withColumn("place", in_language).orderBy("place", "hash", "doc_id", "lang").limit(rows).select("doc_id", "lang")
+
+
 def fit_language(docs: DataFrame, lang_col: str = "lang", id_col: str = "doc_id", text_col: str = "text", sample_rows: int = 3000) -> LanguageModel:
     """Train on at most ``sample_rows`` texts with a known language, chosen by a hash of their id.
 
-    Up to four windows of each, spread over the text, are used. Texts without a letter or a
+    The languages share the sample evenly, so a rare one is learned too; what one can't fill goes to
+    the others. Up to four windows of each, spread over the text, are used. Texts without a letter or a
     language are left out.
     """
     known = docs.where(docs[f"`{lang_col}`"].isNotNull() & docs[f"`{text_col}`"].rlike(r"\p{L}"))
     lang = F.col(f"`{lang_col}`").cast("string").alias("lang")
-    chosen = known.select(F.col(f"`{id_col}`").alias("doc_id"), lang).orderBy(F.xxhash64("doc_id"), "doc_id", "lang").limit(sample_rows)
+    chosen = _shared_sample(known.select(F.col(f"`{id_col}`").alias("doc_id"), lang), sample_rows)
 
     def cut(batches):
         for batch in batches:

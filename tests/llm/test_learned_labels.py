@@ -29,6 +29,13 @@ def test_language_of_unseen_texts(spark):
     assert {r.lang_pred for r in predict_language(docs, fit_language(docs.limit(0))).collect()} == {"und"}
 
 
+def test_rare_language_is_learned(spark):
+    rng = random.Random(12)
+    rows = [(i, made_up(rng, "cc" if i % 1000 == 7 else "aa", 20), "cc" if i % 1000 == 7 else "aa") for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert fit_language(docs, sample_rows=60).languages == ["aa", "cc"]
+
+
 def test_neighbours_separate_unseen_texts(spark):
     rng = random.Random(11)
     rows = [(i, made_up(rng, "aa") if i % 3 else made_up(rng, "aa").replace(" ", "## "), int(i % 3 > 0)) for i in range(300)]
