@@ -63,6 +63,9 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
     "category_names": _schema(("product_category_name", S), ("product_category_name_english", S)),
 }
 
+#: Tables with text that people typed, which may hold line breaks.
+FREE_TEXT_TABLES = frozenset({"order_reviews", "followup_reviews"})
+
 RAW_ORDER_COLUMNS = [f.name for f in SOURCE_SCHEMAS["shop_orders"].fields]
 
 BRONZE_SCHEMA = T.StructType(SOURCE_SCHEMAS["shop_orders"].fields + [T.StructField("ingestion_date", S, True)])

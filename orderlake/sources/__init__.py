@@ -1,7 +1,7 @@
 """Sources and sinks: source tables, day-partitioned lake tables, CSV files and JDBC databases."""
 
 from orderlake.sources.files import csv_headers, csv_scan, load_datasets, write_csv
-from orderlake.sources.jdbc import jdbc_replace_table, jdbc_scan, range_predicates
+from orderlake.sources.jdbc import Database, database_tables, jdbc_replace_table, jdbc_scan, range_predicates, scan_days
 from orderlake.sources.lake import (
     LakeTable,
     check_schema,
@@ -15,12 +15,15 @@ from orderlake.sources.lake import (
 )
 
 __all__ = [
+    "Database",
     "csv_headers",
     "csv_scan",
+    "database_tables",
     "jdbc_replace_table",
     "jdbc_scan",
     "load_datasets",
     "range_predicates",
+    "scan_days",
     "write_csv",
     "LakeTable",
     "check_schema",
