@@ -19,11 +19,15 @@ from orderlake.operators.dedup import keep_first
 CHANGED_COLUMNS = ("order_status", "order_delivered_carrier_date", "order_delivered_customer_date")
 
 
-def winning_changes(changes: DataFrame) -> DataFrame:
-    """One change per order: the newest, ties broken by the raw changed values; delivery texts parsed."""
+def newest_changes(changes: DataFrame) -> DataFrame:
+    """One change per order as it was sent: the newest, ties broken by the changed values."""
     c = changes.where(F.col("order_status").isNotNull()).select("order_id", "changed_at", *CHANGED_COLUMNS)
-    best = keep_first(c, ["order_id"], order=["changed_at", *CHANGED_COLUMNS], descending=["changed_at"])
-    return best.select(
+    return keep_first(c, ["order_id"], order=["changed_at", *CHANGED_COLUMNS], descending=["changed_at"])
+
+
+def winning_changes(changes: DataFrame) -> DataFrame:
+    """The newest change of each order with its delivery texts parsed."""
+    return newest_changes(changes).select(
         "order_id",
         "order_status",
         parse_time("order_delivered_carrier_date").alias("order_delivered_carrier_date"),

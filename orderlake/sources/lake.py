@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,12 +28,13 @@ from pyspark.sql import types as T
 
 from orderlake.operators.days import DAY_COLUMN, day_in, day_range, days_between
 
-
 #: Folders inside a day that hold the rows of one streamed batch each.
 BATCH_COLUMN = "batch"
 BATCH_PREFIX = f"{BATCH_COLUMN}="
 #: Up to so many days are listed by name instead of all.
 LISTED_BY_NAME = 1000
+#: Days that are cleared at the same time.
+CLEARED_AT_ONCE = 16
 
 
 @dataclass(frozen=True)
@@ -257,7 +259,7 @@ def replace_partitions(
     after = _entries(spark, table, names)
     written = [d for d in after if after[d] != before.get(d)]
     if clear_missing:
-        for d in after:
-            if d not in written:
-                _clear_day(spark, table, d, df.schema)
+        # Each clearing is a job without tasks that waits for the file system, so they run side by side.
+        with ThreadPoolExecutor(CLEARED_AT_ONCE) as pool:
+            list(pool.map(lambda d: _clear_day(spark, table, d, df.schema), [d for d in after if d not in written]))
     return written
