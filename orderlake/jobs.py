@@ -17,16 +17,19 @@ from orderlake.operators.itemsets import basket_sets, frequent_itemsets, pair_co
 from orderlake.operators.sampling import stratified_sample
 from orderlake.operators.sketches import heavy_hitters
 from orderlake.plans import (
+    backlog,
     changes,
     cleansing,
     customers,
     delivery,
+    full_silver,
     layers,
     learning,
     order_model,
     layer_runs,
     reports,
     reviews,
+    star_schema,
     timeseries,
 )
 from orderlake.sources.lake import (
@@ -38,7 +41,7 @@ from orderlake.sources.lake import (
     table_scan,
 )
 from orderlake.sources.tables import read_source
-from orderlake.schemas import BRONZE_SCHEMA, GOLD_SCHEMA, SILVER_SCHEMA
+from orderlake.schemas import BRONZE_SCHEMA, GOLD_SCHEMA, SILVER_SCHEMA, SOURCE_SCHEMAS
 from orderlake.workspace import new_folder
 
 BRONZE_COLUMNS = BRONZE_SCHEMA.fieldNames()
@@ -324,6 +327,11 @@ def quarantine_bad_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     return tagged
 
 
+def full_dataset_silver(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleanse and store all source tables; returns the report of what each kept."""
+    return full_silver.ingest_all(spark, Inputs(spark, source_dir).table, new_folder(spark, "silver"), tuple(SOURCE_SCHEMAS))
+
+
 def referential_integrity_report(spark: SparkSession, source_dir: str) -> DataFrame:
     i = Inputs(spark, source_dir)
     names = {t for r in cleansing.RELATIONS for t in (r[1], r[3])}
@@ -337,6 +345,17 @@ def unified_order_model(spark: SparkSession, source_dir: str) -> DataFrame:
     return store(Inputs(spark, source_dir).model, "unified_orders", partition_col=DAY_COLUMN)
 
 
+def sales_star_schema(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store order lines as facts by day beside their four dimensions; returns the facts."""
+    i = Inputs(spark, source_dir)
+    orders = layers.first_day_orders(i.silver)
+    store(star_schema.date_dimension(orders), "dim_date")
+    for name, members, key in (("customer", i.customers, "customer_id"), ("product", i.products, "product_id"), ("seller", i.sellers, "seller_id")):
+        store(star_schema.with_unknown(members, key), f"dim_{name}")
+    facts = star_schema.sales_facts(orders, i.items, i.customers, i.products, i.sellers)
+    return store(facts, "fact_sales", partition_col=DAY_COLUMN)
+
+
 def daily_sales_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return order_model.daily_sales_summary(Inputs(spark, source_dir).model)
 
@@ -588,6 +607,12 @@ def _materialize(df: DataFrame, name: str) -> DataFrame:
     return store(df, name)
 
 
+def open_orders_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Open orders at the end of each day, by their newest known times."""
+    i = Inputs(spark, source_dir)
+    return backlog.open_orders_daily(layers.first_day_orders(changes.apply_order_changes(i.silver, i.winners)))
+
+
 def status_transitions_from_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     i = Inputs(spark, source_dir)
     return changes.status_transitions(i.silver, i.winners)
@@ -600,6 +625,11 @@ def rolling_7day_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     return timeseries.rolling_7day_orders(Inputs(spark, source_dir).silver)
 
 
+def order_volume_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the layers, then look for unusual days in stored gold."""
+    return timeseries.order_volume_alerts(backfill_whole_span(spark, source_dir))
+
+
 def days_without_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     return timeseries.days_without_orders(Inputs(spark, source_dir).bronze)
 

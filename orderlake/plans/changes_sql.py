@@ -38,3 +38,20 @@ GROUP BY 1, 2"""
 STATUS_TRANSITIONS_FROM_CHANGES_SQL = f"""{_WITH}
 SELECT s.order_status AS from_status, w.order_status AS to_status, count(*) AS orders
 FROM silver s JOIN winners w ON w.order_id = s.order_id WHERE s.order_id IS NOT NULL GROUP BY 1, 2"""
+
+# Open orders at the end of each day: every order is compared with every day, which only suits small tables.
+OPEN_ORDERS_DAILY_SQL = f"""{_WITH},
+tracked AS (
+  SELECT CAST(ingestion_date AS DATE) AS bought, CAST(order_approved_at AS DATE) AS approved, CAST(order_delivered_carrier_date AS DATE) AS shipped,
+         CAST(order_delivered_customer_date AS DATE) AS done, CAST(order_estimated_delivery_date AS DATE) AS promised
+  FROM (SELECT * FROM merged WHERE order_id IS NOT NULL QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY ingestion_date) = 1)
+  WHERE lower(trim(order_status)) NOT IN ('canceled', 'unavailable')
+    AND NOT (lower(trim(order_status)) = 'delivered' AND order_delivered_customer_date IS NULL)
+), days AS (
+  SELECT CAST(d AS DATE) AS d FROM generate_series((SELECT min(bought) FROM tracked), (SELECT max(bought) FROM tracked), INTERVAL 1 DAY) t(d)
+)
+SELECT strftime(d, '%Y-%m-%d') AS day, count(bought) AS open_orders,
+       count(*) FILTER (WHERE bought IS NOT NULL AND NOT coalesce(shipped <= d, false) AND NOT coalesce(approved <= d, false)) AS awaiting_approval,
+       count(*) FILTER (WHERE NOT coalesce(shipped <= d, false) AND approved <= d) AS awaiting_carrier,
+       count(*) FILTER (WHERE shipped <= d) AS in_transit, count(*) FILTER (WHERE promised <= d) AS overdue
+FROM days LEFT JOIN tracked ON bought <= d AND NOT coalesce(done <= d, false) GROUP BY d"""

@@ -53,3 +53,19 @@ def purchase_weekday_hour_matrix(silver: DataFrame) -> DataFrame:
     return s.groupBy(weekday.alias("weekday"), F.hour(ts).cast("int").alias("hour")).agg(
         F.count(F.lit(1)).cast("bigint").alias("orders")
     )
+
+
+def order_volume_alerts(gold: DataFrame, window: int = 28, low: float = 0.5, high: float = 2.0) -> DataFrame:
+    """Days of the stored summary with unusually few or many orders: failed extracts and sales peaks.
+
+    One row per calendar day of the span. ``usual_orders`` is the mean of the ``window`` days before,
+    days without orders included, and NULL while the span holds fewer. ``alert`` is 'low' below
+    ``low`` times and 'high' above ``high`` times the usual number, else NULL.
+    """
+    counts = gold.groupBy(F.col(DAY_COLUMN).alias("day")).agg(F.sum("total_orders").alias("orders"))
+    daily = calendar(gold, DAY_COLUMN, "day").join(counts, "day", "left")
+    daily = daily.select("day", F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders"))
+    before = Window.orderBy("day").rowsBetween(-window, -1)
+    usual = F.when(F.count("orders").over(before) == window, F.avg("orders").over(before))
+    alert = F.when(F.col("orders") < low * F.col("usual_orders"), "low").when(F.col("orders") > high * F.col("usual_orders"), "high")
+    return daily.withColumn("usual_orders", usual).withColumn("alert", alert)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from orderlake.plans.layers_sql import BRONZE_CTE, DELIVERY_DAYS, SILVER_CTE, rounded_mean
+from orderlake.plans.layers_sql import BRONZE_CTE, DELIVERY_DAYS, LAYERS, SILVER_CTE, rounded_mean
 
 _WITH = f"WITH {BRONZE_CTE}, {SILVER_CTE}"
 
@@ -39,3 +39,16 @@ PURCHASE_WEEKDAY_HOUR_MATRIX_SQL = f"""{_WITH}
 SELECT CAST(isodow(order_purchase_timestamp) AS INTEGER) AS weekday, CAST(hour(order_purchase_timestamp) AS INTEGER) AS hour,
        count(*) AS orders
 FROM silver WHERE order_id IS NOT NULL GROUP BY 1, 2"""
+
+# Days with unusually few or many orders, from gold.
+ORDER_VOLUME_ALERTS_SQL = f"""{LAYERS},
+daily AS (
+  SELECT CAST(d AS DATE) AS d, (SELECT coalesce(sum(total_orders), 0) FROM gold WHERE CAST(ingestion_date AS DATE) = CAST(d AS DATE)) AS orders
+  FROM generate_series((SELECT CAST(min(ingestion_date) AS DATE) FROM gold), (SELECT CAST(max(ingestion_date) AS DATE) FROM gold), INTERVAL 1 DAY) t(d)
+), usual AS (
+  SELECT d, orders, CASE WHEN d - 28 >= min(d) OVER () THEN sum(orders) OVER (ORDER BY d ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING) / 28.0 END AS u
+  FROM daily
+)
+SELECT strftime(d, '%Y-%m-%d') AS day, CAST(orders AS BIGINT) AS orders, u AS usual_orders,
+       CASE WHEN orders < 0.5 * u THEN 'low' WHEN orders > 2 * u THEN 'high' END AS alert
+FROM usual"""

@@ -10,12 +10,17 @@ from orderlake.plans import (
     customers_sql,
     delivery_sql,
     layers_sql,
+    marts_sql,
     order_model_sql,
     reviews_sql,
     timeseries_sql,
 )
 
 CASES = {
+    "full_dataset_silver": marts_sql.FULL_DATASET_SILVER_SQL,
+    "sales_star_schema": marts_sql.SALES_STAR_SCHEMA_SQL,
+    "open_orders_daily": changes_sql.OPEN_ORDERS_DAILY_SQL,
+    "order_volume_alerts": timeseries_sql.ORDER_VOLUME_ALERTS_SQL,
     "flagship_summary": layers_sql.GOLD_DAILY_SUMMARY_SQL,
     "chronological_gold_report": layers_sql.CHRONOLOGICAL_GOLD_REPORT_SQL,
     "status_pivot_report": layers_sql.STATUS_PIVOT_REPORT_SQL,
