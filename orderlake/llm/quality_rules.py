@@ -43,7 +43,7 @@ class QualityModel:
 def _descend(features: np.ndarray, labels: np.ndarray, penalty: float, steps: int) -> np.ndarray:
     """Logistic regression by accelerated gradient descent; features have a norm of about one."""
     weights = ahead = np.zeros(features.shape[1], np.float32)
-    rate = 4 / max(1e-6, float((features**2).sum(axis=1).max(initial=0)))
+    rate = 4 / max(1e-6, float(np.einsum("ij,ij->i", features, features).max(initial=0)))
     for step in range(steps):
         slope = features.T @ (_sigmoid(features @ ahead) - labels) / max(1, len(labels)) + penalty * ahead
         before, weights = weights, (ahead - rate * slope).astype(np.float32)
@@ -56,7 +56,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 4000, id_
 
     Every fourth sampled document is used for calibration only. Without labels every text gets 0.5.
     """
-    features, good = learning_sample(docs, labels, F.col("quality"), sample_rows, id_col, text_col)
+    features, good = learning_sample(docs, labels, F.col("quality"), sample_rows, id_col, text_col, pairs=True)
     held = np.arange(len(good)) % 4 == 3
     weights = _descend(features[~held], good[~held], 1e-5, 400)
     raw = np.stack([features[held] @ weights, np.ones(held.sum(), np.float32)], axis=1)
@@ -95,14 +95,15 @@ def judge_quality(docs: DataFrame, model: QualityModel, id_col: str = "doc_id",
     ``n_repeat_words``, ``score``, ``base_failed``, ``kept`` and ``document``. A text fails the
     fixed rules with fewer than 20 words or over 30 % of its words in runs that it repeats.
     It is kept if it passes them and its ``score``, the probability of good quality, is at
-    least ``threshold``. A null text counts as empty. Repeated rows are judged alike.
+    least ``threshold``. A null text counts as empty. Repeated rows are judged alike, and an
+    empty table gives an empty result.
     """
 
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
     def judged(texts: pa.Array) -> pa.Array:
         counts = np.array([text_counts(t.as_py()) for t in texts], np.int64).reshape(-1, 5)
-        score = model.probability(feature_matrix(texts)).astype(np.float64)
+        score = model.probability(feature_matrix(texts, pairs=True)).astype(np.float64)
         return pa.StructArray.from_arrays([*map(pa.array, counts.T), pa.array(score)], [*names, "score"])
 
     verdict = by_text(judged, ", ".join(f"{n} long" for n in names) + ", score double")

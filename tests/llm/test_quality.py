@@ -29,6 +29,20 @@ def made_up(rng, good):
     return " ".join(words) if good else " ".join(w + rng.choice(["###", "$$$"]) for w in words)
 
 
+def test_word_order_alone_can_decide(spark):
+    """Both kinds have the same words; only the bad ones say them in reverse."""
+    rng = random.Random(19)
+    phrases = [[f"{a}{n}" for a in ("first", "then", "last")] for n in ("oak", "elm", "ash", "fir")]
+    rows = []
+    for i in range(300):
+        said = [rng.choice(phrases) for _ in range(20)]
+        rows.append((i, " ".join(w for p in said for w in (p if i % 2 else p[::-1])), i % 2))
+    docs = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, good) for i, _, good in rows if i < 200], "doc_id long, quality int")
+    got = {r.doc_id: r.score >= 0.5 for r in judge_quality(docs, fit_quality(docs, labels)).collect()}
+    assert sum(got[i] == bool(good) for i, _, good in rows[200:]) >= 95
+
+
 def test_verdict_on_texts_left_out(spark):
     rng = random.Random(9)
     rows = [(i, made_up(rng, i % 4 > 0), i % 4 > 0) for i in range(400)]
