@@ -6,6 +6,7 @@ here and rebuilt as a tokenizer of the tokenizers library, for both unigram and
 
 from __future__ import annotations
 
+import os
 import re
 import struct
 import zlib
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 from tokenizers import AddedToken, Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
 
+from orderlake.llm.memory import remember
 from orderlake.llm.tables import by_text, plain
 
 MARK = "▁"
@@ -132,16 +134,12 @@ class PieceCodec:
     """Encodes and decodes with a rebuilt model, and checks it against the original library.
 
     Where pieces can't span words, the ids of recent words are remembered. The tokenizers
-    library encodes the others in one batch, with as many threads as its environment allows.
+    library encodes the others in one batch, with as many threads as the machine offers.
     """
 
-    def __init__(self, path: str, check: bool = False, remembered: int = 700_000):
+    def __init__(self, path: str, remembered: int = 700_000):
         with open(path, "rb") as file:
             model = PieceModel.read(file.read())
-        self._check = check
-        #: Words whose ids differ from the original's, and words that decoding changes.
-        self._differing: set[str] = set()
-        self._changed: set[str] = set()
         self._whole, self._words = model.tokenizer(), None
         self._original = SentencePieceProcessor(model_file=path)
         self._ids: dict[str, bytes] = {}
@@ -150,53 +148,38 @@ class PieceCodec:
             # Words arrive normalised and split, so the bare model is enough.
             self._words = Tokenizer(self._whole.model)
 
+    def clear(self) -> None:
+        """Forget all words."""
+        self._ids = {}
+
     def encode(self, texts: list[str]) -> list[array]:
         """The ids of each text as an array of unsigned 32-bit numbers."""
+        os.environ["TOKENIZERS_PARALLELISM"] = "true"
         if not self._words:
             return [array("I", found.ids) for found in self._whole.encode_batch_fast(texts, add_special_tokens=False)]
-        return self._joined(self._split(texts))
-
-    def _split(self, texts: list[str]) -> list[list[str]]:
-        return [WORDS.findall(self._whole.normalizer.normalize_str(text)) for text in texts]
-
-    def _joined(self, split: list[list[str]]) -> list[array]:
-        """Look the words up, after encoding and, if asked for, checking those that are new."""
+        remember(self)
         if len(self._ids) > self._remembered:
-            self._ids.clear()
+            self.clear()
+        split = [WORDS.findall(self._whole.normalizer.normalize_str(text)) for text in texts]
         new = [word for word in set().union(*split) if word not in self._ids]
-        found = [word.ids for word in self._words.encode_batch_fast(new, add_special_tokens=False)]
-        if self._check:
-            # A word follows another one here, as a blank alone has no ids at the start of a text.
-            first = self._original.encode("a")
-            texts = ["a" + word.replace(MARK, " ") for word in new]
-            ids = [first + word for word in found]
-            self._differing.update(w for w, a, b in zip(new, ids, self._original.encode(texts, num_threads=1)) if a != b)
-            self._changed.update(w for w, a, b in zip(new, texts, self._whole.decode_batch(ids, skip_special_tokens=False)) if a != b)
-        self._ids.update((word, array("I", ids).tobytes()) for word, ids in zip(new, found))
+        found = self._words.encode_batch_fast(new, add_special_tokens=False)
+        self._ids.update((word, array("I", x.ids).tobytes()) for word, x in zip(new, found))
         return [array("I", b"".join(map(self._ids.__getitem__, words))) for words in split]
 
     def decode(self, ids: list[array]) -> list[str]:
         return self._whole.decode_batch([x.tolist() for x in ids], skip_special_tokens=False)
 
     def verify(self, texts: list[str]) -> tuple[list[array], list[bool], list[bool]]:
-        """Ids, whether the original library gives the same, and whether decoding gives the text back.
-
-        Where words are independent, each distinct word is compared once and stands for all its
-        occurrences; otherwise whole texts are compared.
-        """
-        if self._words and self._check:
-            split = self._split(texts)
-            ids = self._joined(split)
-            return ids, [self._differing.isdisjoint(w) for w in split], [self._changed.isdisjoint(w) for w in split]
+        """Ids, whether the original library gives the same for the whole text, and whether decoding gives it back."""
         ids = self.encode(texts)
         same = [a.tolist() == b for a, b in zip(ids, self._original.encode(texts, num_threads=1))]
         return ids, same, [a.replace(MARK, " ") == b for a, b in zip(texts, self.decode(ids))]
 
 
 @lru_cache(maxsize=2)
-def piece_codec(path: str, check: bool = False) -> PieceCodec:
+def piece_codec(path: str) -> PieceCodec:
     """The codec of a model file, kept for all tasks of a Python worker."""
-    return PieceCodec(path, check)
+    return PieceCodec(path)
 
 
 def encode_texts(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -229,11 +212,12 @@ def verify_encoding(docs: DataFrame, model: str, id_col: str = "doc_id", text_co
 
     Returns ``doc_id``, ``n_tokens``, ``ids_crc32`` (of little-endian unsigned 32-bit ids), ``same_ids``
     (the original library gives the same) and ``round_trip`` (decoding gives the text
-    back; the word mark itself can't be told from a blank).
+    back; the word mark itself can't be told from a blank). Repeated rows come out as often as
+    they come in, and an empty table gives an empty result.
     """
 
     def verified(texts: pa.Array) -> pa.Array:
-        ids, same, back = piece_codec(model, check=True).verify(texts.to_pylist())
+        ids, same, back = piece_codec(model).verify(texts.to_pylist())
         columns = [[len(x) for x in ids], [zlib.crc32(x.tobytes()) for x in ids], same, back]
         kinds = [pa.int64(), pa.int64(), pa.bool_(), pa.bool_()]
         return pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["n_tokens", "ids_crc32", "same_ids", "round_trip"])

@@ -4,6 +4,7 @@ import os
 import random
 
 import sentencepiece
+from tokenizers import normalizers
 
 from orderlake.llm.sentencepiece_tokens import PieceModel, decode_ids, encode_texts, piece_codec, verify_encoding
 
@@ -24,13 +25,15 @@ def test_ids_and_texts_match_the_original():
     assert codec.decode(ids) == original.decode([x.tolist() for x in ids])
 
 
-def test_checks_by_word_and_by_text_agree():
+def test_whole_texts_are_compared():
+    """A wrong normaliser must show, even where each word alone would be encoded well."""
     texts = made_up(1000)
-    by_word, by_text = piece_codec(PATH, check=True).verify(texts), piece_codec(PATH).verify(texts)
-    assert by_word == by_text and all(by_word[1]) and all(by_word[2])
-    broken = piece_codec.__wrapped__(PATH, check=True)
-    broken._original = sentencepiece.SentencePieceProcessor(model_file=PATH, reverse=True)
-    assert broken.verify(["", "a", "bridges over rivers"])[1] == [True, True, False]
+    _, same, back = piece_codec(PATH).verify(texts)
+    assert all(same) and all(back)
+    broken = piece_codec.__wrapped__(PATH)
+    broken._whole.normalizer = normalizers.Sequence([normalizers.Lowercase(), broken._whole.normalizer])
+    _, same, back = broken.verify(["", "a", "bridges over Rivers"])
+    assert (same, back) == ([True, True, False], [True, True, False])
 
 
 def test_model_file_is_read_whole():
