@@ -8,7 +8,6 @@ mean probability over all of its windows.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,7 +21,6 @@ WIDTHS = (2, 3, 4)
 FILTERS = 16
 EMBEDDING = 8
 WINDOW = 256
-LETTER = re.compile(r"[^\W\d_]")
 UNKNOWN = "und"
 
 
@@ -131,12 +129,14 @@ def _shared_sample(ids: DataFrame, rows: int) -> DataFrame:
     return few.withColumn("place", in_language).orderBy("place", "hash", "doc_id", "lang").limit(rows).select("doc_id", "lang")
 
 
-def fit_language(docs: DataFrame, lang_col: str = "lang", id_col: str = "doc_id", text_col: str = "text", sample_rows: int = 3000) -> LanguageModel:
+def fit_language(
+    docs: DataFrame, lang_col: str = "lang", id_col: str = "doc_id", text_col: str = "text", sample_rows: int = 3000, sample_windows: int = 4
+) -> LanguageModel:
     """Train on at most ``sample_rows`` texts with a known language, chosen by a hash of their id.
 
     The languages share the sample evenly, so a rare one is learned too; what one can't fill goes to
-    the others. Up to four windows of each, spread over the text, are used. Texts without a letter or a
-    language are left out.
+    the others. ``sample_windows`` bounds the windows of each text that are learned from; they are spread
+    over the whole text. Texts without a letter or a language are left out. Without any text the model knows no language.
     """
     known = docs.where(docs[f"`{lang_col}`"].isNotNull() & docs[f"`{text_col}`"].rlike(r"\p{L}"))
     lang = F.col(f"`{lang_col}`").cast("string").alias("lang")
@@ -147,7 +147,7 @@ def fit_language(docs: DataFrame, lang_col: str = "lang", id_col: str = "doc_id"
             parts = []
             for text in batch["text"]:
                 rows = windows(text.as_py())
-                parts.append(rows[np.unique(np.linspace(0, len(rows) - 1, 4).astype(int))].tobytes())
+                parts.append(rows[np.unique(np.linspace(0, len(rows) - 1, sample_windows).astype(int))].tobytes())
             yield pa.RecordBatch.from_arrays([batch["lang"], pa.array(parts, pa.binary())], ["lang", "bytes"])
 
     texts = plain(known, id_col, text_col).join(F.broadcast(chosen), "doc_id").select("lang", "text")
@@ -164,6 +164,7 @@ def predict_language(docs: DataFrame, model: LanguageModel, id_col: str = "doc_i
 
     Every window of the whole text counts alike. A null text and one without
     a letter get ``und`` and score 0, as do all texts when the model knows no language.
+    Repeated rows are judged alike, and an empty table gives an empty result.
     """
     tables = []
 
@@ -172,7 +173,7 @@ def predict_language(docs: DataFrame, model: LanguageModel, id_col: str = "doc_i
             tables.extend(model.pairs())
         names, scores = [], []
         for text in texts.to_pylist():
-            if not model.languages or not LETTER.search(text):
+            if not model.languages or not any(map(str.isalpha, text)):
                 names.append(UNKNOWN)
                 scores.append(0.0)
                 continue

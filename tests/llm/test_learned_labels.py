@@ -2,9 +2,10 @@
 
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from orderlake.llm.language import fit_language, predict_language
+from orderlake.llm.language import WIDTHS, LanguageModel, fit_language, pool, predict_language
 from orderlake.llm.quality_neighbours import fit_neighbours, score_by_neighbours
 
 SYLLABLES = {"aa": ["ka", "lu", "mi", "to", "re"], "bb": ["sch", "ung", "ein", "der", "ö"], "cc": ["ción", "os", "ñe", "la", "que"]}
@@ -17,18 +18,29 @@ def made_up(rng, lang, words=80):
 def test_language_of_unseen_texts(spark):
     rng = random.Random(10)
     rows = [(i, made_up(rng, lang), lang) for i in range(360) for lang in [rng.choice("abc") * 2]]
-    odd = [(900, None, "aa"), (901, "12 .. !", "bb"), (902, "", None), (903, made_up(rng, "cc", 20_000), None)]
+    odd = [(900, None, "aa"), (901, "12 .. !", "bb"), (902, "", None), (904, "½ ² 12 Ⅷ", None), (903, made_up(rng, "cc", 20_000), None)]
     docs = spark.createDataFrame([(*r, 1) for r in rows + odd], "doc_id long, text string, lang string, score int")
     model = fit_language(docs.where("doc_id < 240 or doc_id >= 900"))
     got = {r.doc_id: r for r in predict_language(docs, model).collect()}
     right = [got[i].lang_pred == lang for i, _, lang in rows[240:]]
     assert sum(right) / len(right) > 0.95
-    assert [got[i].lang_pred for i in (900, 901, 902, 903)] == ["und", "und", "und", "cc"]
+    assert [got[i].lang_pred for i in (900, 901, 902, 904, 903)] == ["und"] * 4 + ["cc"]
     assert all(0 <= r.score <= 1 for r in got.values())
     assert predict_language(docs.limit(0), fit_language(docs.limit(0))).count() == 0
     assert {r.lang_pred for r in predict_language(docs, fit_language(docs.limit(0))).collect()} == {"und"}
 
 
+def test_pair_tables_equal_plain_convolution():
+    model = LanguageModel.start(["aa", "bb"], seed=3)
+    rows = np.random.default_rng(4).integers(0, 256, (5, 40)).astype(np.uint8)
+    coded, spots = model.embedding[rows], 40 - max(WIDTHS) + 1
+    plain = [
+        [max(float((coded[n, at : at + width] * bank[:, :, f]).sum()) for at in range(spots)) for width, bank in zip(WIDTHS, model.filters) for f in range(bank.shape[2])]
+        for n in range(len(rows))
+    ]
+    assert np.allclose(pool(rows, model.pairs()), plain, atol=1e-4)
+
+
 def test_rare_language_is_learned(spark):
     rng = random.Random(12)
     rows = [(i, made_up(rng, "cc" if i % 1000 == 7 else "aa", 20), "cc" if i % 1000 == 7 else "aa") for i in range(3000)]
