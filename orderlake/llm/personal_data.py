@@ -111,7 +111,10 @@ KINDS = (
 
 
 def _spans(text: Column, kind: Kind) -> Column:
-    """All confirmed spans of a kind. What lies between the matches gives their places."""
+    """All confirmed spans of a kind. What lies between the matches gives their places.
+
+    Only confirmed matches are kept while counting, so a text full of other numbers costs no more than its length.
+    """
     hits = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(kind.group))
     between = F.slice(F.split(text, kind.pattern, -1), 1, F.size(hits))
     pairs = F.zip_with(between, hits, lambda gap, hit: F.struct(gap.alias("gap"), hit.alias("hit")))
@@ -120,11 +123,11 @@ def _spans(text: Column, kind: Kind) -> Column:
         start = found["at"] + F.char_length(pair["gap"])
         end = start + F.char_length(pair["hit"])
         hit = F.struct(start.alias("start"), end.alias("end"), pair["hit"].alias("hit"))
-        return F.struct((start + kind.matched if kind.matched else end).alias("at"), F.array_append(found["hits"], hit).alias("hits")).cast(_FOUND)
+        hits = F.when(kind.confirmed(pair["hit"]), F.array_append(found["hits"], hit)).otherwise(found["hits"])
+        return F.struct((start + kind.matched if kind.matched else end).alias("at"), hits.alias("hits")).cast(_FOUND)
 
     none = F.struct(F.lit(0).alias("at"), F.array().alias("hits")).cast(_FOUND)
     placed = F.aggregate(pairs, none, add, lambda found: found["hits"])
-    good = F.filter(placed, lambda x: kind.confirmed(x["hit"]))
 
     def scored(x: Column) -> Column:
         first = F.greatest(x["start"] - CONTEXT, F.lit(0))
@@ -132,7 +135,7 @@ def _spans(text: Column, kind: Kind) -> Column:
         near = F.when(F.concat_ws("\n", *around).rlike(f"(?i){kind.words}"), 0.2).otherwise(0.0)
         return F.struct(F.lit(kind.name), x["start"], x["end"], F.lit(kind.score) + near).cast(SPAN)
 
-    spans = F.filter(F.transform(good, scored), lambda x: x["score"] >= ACCEPTED)
+    spans = F.filter(F.transform(placed, scored), lambda x: x["score"] >= ACCEPTED)
     empty = F.array().cast(f"array<{SPAN}>")
     possible = F.size(hits) > 0
     return F.when(F.contains(text, F.lit(kind.needs)) & possible if kind.needs else possible, spans).otherwise(empty)

@@ -72,7 +72,9 @@ def test_personal_data_matches_brute_force(spark):
              "+1 (988) 555-2485", "+49 30 1234", "+", "é𝄞", " ", " ", "\n", "word", "5500005555555559", "12", ".", "-", "0" * 30]
     rng = random.Random(6)
     rows = [(i, "".join(rng.choice(parts) for _ in range(rng.randrange(25)))) for i in range(600)]
-    rows += [(1000, None), (1001, "9 " * 60_000), (1002, "a." * 4000 + "@b" + ".c" * 50_000), (1003, "a" * 8000)]
+    # A long table of numbers with a few addresses among them.
+    numbers = " | ".join("a.b@c.example" if i % 4000 == 7 else str(i * 7919 % 10**6) for i in range(200_000))
+    rows += [(1004, numbers), (1000, None), (1001, "9 " * 60_000), (1002, "a." * 4000 + "@b" + ".c" * 50_000), (1003, "a" * 8000)]
     docs = spark.createDataFrame([(i, t, "clash", len(t or "")) for i, t in rows], "doc_id long, text string, spans string, n_chars long")
     for row in find_personal_data(docs).collect():
         found = [(s.kind, s.start, s.end) for s in row.spans if s.kind in BASE]
