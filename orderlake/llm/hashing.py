@@ -5,6 +5,8 @@ from __future__ import annotations
 import numpy as np
 import xxhash
 
+from orderlake.llm.memory import remember
+
 _BASE = 0x9E3779B97F4A7C15
 _powers = np.ones((2, 1), np.uint64)
 
@@ -19,8 +21,9 @@ _seen = _WordHashes()
 
 
 def word_hashes(words: list[bytes]) -> np.ndarray:
-    """A 64-bit hash for each word; recent words are remembered, up to a million or so."""
-    if len(_seen) > 1_000_000:
+    """A 64-bit hash for each word; recent words are remembered, up to a quarter of a million or so."""
+    remember(_seen)
+    if len(_seen) > 250_000:
         _seen.clear()
     return np.fromiter(map(_seen.__getitem__, words), np.uint64, len(words))
 

@@ -12,15 +12,17 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlake.llm.tables import plain, stored
+from orderlake.llm.memory import remember
+from orderlake.llm.tables import plain, stored, text_blocks
 from orderlake.llm.tokens import word_encoder
 
-#: Texts encoded at once; bounds a Python worker's memory by so many texts and their ids.
+#: Texts encoded at once, or fewer if they are long.
 ENCODED_AT_ONCE = 256
 
 
@@ -37,7 +39,7 @@ def token_pieces(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         end, step = end_id.to_bytes(4, "little"), 4 * capacity
-        for batch in (b.slice(i, ENCODED_AT_ONCE) for b in batches for i in range(0, b.num_rows, ENCODED_AT_ONCE)):
+        for batch in (b.slice(*block) for b in batches for block in text_blocks(b["text"], ENCODED_AT_ONCE)):
             rows = []
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), word_encoder(tokenizer).encode(batch["text"].to_pylist())):
                 ids += end
@@ -48,7 +50,9 @@ def token_pieces(
             kinds = [batch.schema.field("doc_id").type, pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
             arrays = [pa.array(c, k) for c, k in zip(columns, kinds)]
             if with_ids:
-                arrays[5] = pa.array([list(memoryview(x).cast("I")) for x in columns[5]], pa.list_(pa.int32()))
+                ends = np.cumsum([0, *map(len, columns[5])]) // 4
+                ids = pa.array(np.frombuffer(b"".join(columns[5]), "<i4"))
+                arrays[5] = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids)
             yield pa.RecordBatch.from_arrays(arrays[: 5 + with_ids], names[: 5 + with_ids])
 
     names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"]
@@ -62,6 +66,7 @@ def _sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = ["range", "item", "length", "sequence", "place"]
     kinds = [pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int64()]
     part, waiting, gaps = TaskContext.get().partitionId(), 0, []
+    remember(None)
     for batch in batches:
         rows = []
         for size, item, sequence in zip(*(batch[c].to_pylist() for c in ("size", "item", "sequence"))):

@@ -9,6 +9,8 @@ from functools import lru_cache
 
 from tokenizers import Tokenizer, pre_tokenizers
 
+from orderlake.llm.memory import remember
+
 #: Marks that may follow a word.
 MARKS = string.punctuation
 
@@ -22,9 +24,7 @@ class WordEncoder:
     any case and with any marks after it, so it is encoded once for all of them.
     """
 
-    def __init__(self, path: str, remembered: int = 700_000):
-        # Spark's tasks fill the cores already; threads within a task would only cost time.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    def __init__(self, path: str, remembered: int = 500_000):
         self._tokenizer = Tokenizer.from_file(path)
         self._letters = Tokenizer(self._tokenizer.model)
         self._letters.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
@@ -42,6 +42,8 @@ class WordEncoder:
 
     def _learn(self, words: set[bytes]) -> None:
         """Remember the ids of the words that are new."""
+        if len(self._stems) > self._remembered // 3:
+            self._stems = {"": b""}
         known, stems = self._ids, self._stems
         simple, first, last, others = [], [], [], []
         for word in words:
@@ -61,12 +63,18 @@ class WordEncoder:
         known.update((word, stems[stem] + stems[end]) for word, stem, end in zip(simple, first, last))
         known.update(zip(others, self._encoded(self._tokenizer, [word.decode() for word in others])))
 
+    def clear(self) -> None:
+        """Forget all words."""
+        self._ids, self._stems = {}, {"": b""}
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers."""
+        # Spark's tasks fill the cores already; threads within a task would only cost time.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        remember(self)
         split = [text.encode().split() for text in texts]
         if len(self._ids) > self._remembered:
-            self._ids.clear()
-            self._stems = {"": b""}
+            self.clear()
         self._learn(set().union(*split))
         return [b"".join(map(self._ids.__getitem__, words)) for words in split]
 
