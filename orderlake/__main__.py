@@ -5,6 +5,8 @@ Commands:
   backfill SOURCE --lake DIR --start yyyy-MM-dd --end yyyy-MM-dd [--only-missing] [--on-empty ...]
   run-layer --lake DIR --layer bronze|silver|gold --start yyyy-MM-dd --end yyyy-MM-dd [SOURCE] [--follow]
                                                   retry one layer from the stored layer before it
+  report   --lake DIR --start yyyy-MM-dd --end yyyy-MM-dd [--by-status] [--output DIR]
+                                                  daily orders from stored gold, or one column per status
   load     --exports DIR DATABASE [FILE=TABLE ...]  replace database tables with headed CSV exports
   job      --source DIR --name JOB [--output DIR]   run any job of ``orderlake.jobs`` and show or store it
 
@@ -26,6 +28,7 @@ from orderlake import jobs
 from orderlake.operators.days import parse_day
 from orderlake.plans import layer_runs
 from orderlake.plans.exports import PURCHASED
+from orderlake.plans.reports import stored_report
 from orderlake.schemas import SOURCE_SCHEMAS
 from orderlake.sources.files import load_datasets
 from orderlake.sources.jdbc import Database, database_tables, scan_days
@@ -81,6 +84,12 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument("--on-empty", default="keep", choices=layer_runs.ON_EMPTY)
         if name == "backfill":
             command.add_argument("--only-missing", action="store_true")
+    report = sub.add_parser("report")
+    report.add_argument("--lake", required=True)
+    report.add_argument("--start", required=True, type=_day)
+    report.add_argument("--end", required=True, type=_day)
+    report.add_argument("--by-status", action="store_true")
+    report.add_argument("--output")
     load = sub.add_parser("load")
     load.add_argument("--exports", required=True, help="folder of headed CSV files")
     _add_database(load)
@@ -98,6 +107,13 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return load_datasets(spark, args.exports, manifest, write, SOURCE_SCHEMAS)
 
 
+def _deliver(df: DataFrame, output: str | None) -> None:
+    if output:
+        df.write.mode("errorifexists").parquet(output)
+    else:
+        df.show(50, truncate=False)
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = _parser()
     args = parser.parse_args(argv)
@@ -112,11 +128,9 @@ def main(argv: list[str] | None = None) -> int:
         fn = getattr(jobs, args.name.replace("-", "_"), None)
         if fn is None or not callable(fn):
             parser.error(f"unknown job {args.name}")
-        df = fn(spark, args.source)
-        if args.output:
-            df.write.mode("errorifexists").parquet(args.output)
-        else:
-            df.show(50, truncate=False)
+        _deliver(fn(spark, args.source), args.output)
+    elif args.command == "report":
+        _deliver(stored_report(spark, args.lake, args.start, args.end, args.by_status), args.output)
     elif args.command == "load":
         _load(spark, args).show(truncate=False)
     elif args.command == "run-layer":

@@ -23,10 +23,12 @@ from orderlake.plans import (
     customers,
     delivery,
     full_silver,
+    histories,
     layers,
     learning,
     order_model,
     layer_runs,
+    quarantine,
     reports,
     reviews,
     star_schema,
@@ -38,6 +40,7 @@ from orderlake.sources.lake import (
     partition_scan,
     partitioned_write,
     replace_partitions,
+    table_exists,
     table_scan,
 )
 from orderlake.sources.tables import read_source
@@ -145,6 +148,8 @@ def store(df: DataFrame, name: str, partition_col: str | None = None) -> DataFra
         return spark.read.parquet(path)
     table = LakeTable(path, partition_col=partition_col)
     partitioned_write(df, table)
+    if not table_exists(spark, table):
+        return spark.createDataFrame([], df.schema)
     return table_scan(spark, table).select(*df.columns)
 
 
@@ -321,10 +326,8 @@ def orders_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def quarantine_bad_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Tag every raw order row with its first failed check; store the failing rows apart."""
-    tagged = cleansing.quarantine_orders(Inputs(spark, source_dir).orders)
-    store(tagged.where(F.col("reason").isNotNull()), "orders_quarantine")
-    return tagged
+    """Tag every raw order row with its first failed check; store the failing rows apart and cleanse the others."""
+    return quarantine.cleanse_fit_orders(_orders(spark, source_dir), new_folder(spark, "lake"))
 
 
 def full_dataset_silver(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -332,6 +335,23 @@ def full_dataset_silver(spark: SparkSession, source_dir: str) -> DataFrame:
     return full_silver.ingest_all(spark, Inputs(spark, source_dir).table, new_folder(spark, "silver"), tuple(SOURCE_SCHEMAS))
 
 
+def nightly_gold_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store silver, build every gold table from it, and report totals of the stored gold tables."""
+    i = Inputs(spark, source_dir)
+    i.silver = store(i.silver, "silver_orders", partition_col=DAY_COLUMN)
+    for name in ("customers", "items", "payments", "centroids"):
+        # Everything derived from here on reads the stored table.
+        setattr(i, name, store(getattr(i, name), f"silver_{name}"))
+    i.rfm = i.rfm.checkpoint()
+    tables = {
+        "daily_orders_summary": i.gold,
+        "daily_sales": order_model.daily_sales_summary(i.model),
+        "customer_rfm": i.rfm.join(customers.rfm_segments(i.rfm), "customer_unique_id"),
+        "postal_delivery": delivery.delivery_delay_by_zip_prefix(i.delivered, i.customers, i.centroids),
+    }
+    return reports.gold_totals({name: store(table, f"gold_{name}") for name, table in tables.items()})
+
+
 def referential_integrity_report(spark: SparkSession, source_dir: str) -> DataFrame:
     i = Inputs(spark, source_dir)
     names = {t for r in cleansing.RELATIONS for t in (r[1], r[3])}
@@ -457,8 +477,10 @@ def purchase_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def customer_address_history(spark: SparkSession, source_dir: str) -> DataFrame:
     i = Inputs(spark, source_dir)
-    history = customers.customer_address_history(customers.buyer_purchases(i.silver, i.customers))
-    return store(history, "customer_address_history")
+    path = new_folder(spark, "customer_address_history")
+    if not histories.merge_address_history(customers.buyer_purchases(i.silver, i.customers), path):
+        return customers.customer_address_history(customers.buyer_purchases(i.silver, i.customers))
+    return table_scan(spark, histories.address_table(path)).drop(histories.MONTH_COLUMN)
 
 
 def rfm_kmeans_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -517,7 +539,7 @@ def order_status_funnel_monthly(spark: SparkSession, source_dir: str) -> DataFra
 def late_delivery_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
     i = Inputs(spark, source_dir)
     distances = order_model.customer_seller_distance(i.items, i.facts, i.sellers, i.centroids)
-    feats = learning.late_delivery_features(i.facts, i.items, i.table("products"), i.sellers, distances)
+    feats = learning.late_delivery_features(i.facts, i.items, i.payments, i.table("products"), i.sellers, distances)
     return learning.late_delivery_classifier(feats)
 
 
@@ -613,6 +635,12 @@ def open_orders_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     return backlog.open_orders_daily(layers.first_day_orders(changes.apply_order_changes(i.silver, i.winners)))
 
 
+def order_status_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store every status of every order with the time it held."""
+    i = Inputs(spark, source_dir)
+    return store(histories.order_status_history(i.silver, i.table("order_changes")), "order_status_history")
+
+
 def status_transitions_from_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     i = Inputs(spark, source_dir)
     return changes.status_transitions(i.silver, i.winners)

@@ -55,3 +55,21 @@ SELECT strftime(d, '%Y-%m-%d') AS day, count(bought) AS open_orders,
        count(*) FILTER (WHERE NOT coalesce(shipped <= d, false) AND approved <= d) AS awaiting_carrier,
        count(*) FILTER (WHERE shipped <= d) AS in_transit, count(*) FILTER (WHERE promised <= d) AS overdue
 FROM days LEFT JOIN tracked ON bought <= d AND NOT coalesce(done <= d, false) GROUP BY d"""
+
+# Every status of an order: that in silver first, then each change to another one.
+ORDER_STATUS_HISTORY_SQL = f"""WITH {BRONZE_CTE}, {SILVER_CTE},
+known AS (
+  SELECT order_id, order_status FROM silver WHERE order_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY ingestion_date) = 1
+), steps AS (
+  SELECT order_id, order_status, CAST(NULL AS TIMESTAMP) AS changed_at FROM known
+  UNION ALL
+  SELECT order_id, min(order_status), changed_at FROM order_changes SEMI JOIN known USING (order_id)
+  WHERE order_status IS NOT NULL GROUP BY order_id, changed_at
+), starts AS (
+  SELECT * FROM steps
+  QUALIFY lag(order_status) OVER (PARTITION BY order_id ORDER BY changed_at NULLS FIRST) IS DISTINCT FROM order_status
+)
+SELECT order_id, CAST(row_number() OVER w AS INTEGER) AS version, order_status, changed_at AS valid_from,
+       lead(changed_at) OVER w AS valid_to, lead(changed_at) OVER w IS NULL AS is_current
+FROM starts WINDOW w AS (PARTITION BY order_id ORDER BY changed_at NULLS FIRST)"""

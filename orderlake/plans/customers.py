@@ -15,6 +15,7 @@ from orderlake.functions.numeric import money_sum, safe_ratio
 from orderlake.functions.timestamps import calendar_days_between
 from orderlake.operators.aggregates import top_k
 from orderlake.operators.days import DAY_COLUMN, parse_day
+from orderlake.operators.history import value_versions
 from orderlake.operators.ranking import ordered_positions, rank_by_value
 from orderlake.plans.layers import first_day_orders
 
@@ -162,25 +163,8 @@ def customer_address_history(purchases: DataFrame) -> DataFrame:
     """Versions of each buyer's postal prefix: a new version wherever it differs from the previous order's.
 
     ``valid_from`` is the first purchase of the version, ``valid_to`` the next
-    version's ``valid_from`` (NULL for the current one). Both passes use
-    :func:`ordered_positions`, so a buyer with very many orders is split
-    across tasks.
+    version's ``valid_from`` (NULL for the current one).
     """
-    p = purchases.where(F.col("customer_zip_code_prefix").isNotNull()).select(
-        "customer_unique_id", "customer_zip_code_prefix", "order_purchase_timestamp", "order_id"
-    )
+    known = purchases.where(F.col("customer_zip_code_prefix").isNotNull())
     order = ["order_purchase_timestamp", "order_id"]
-    marked = ordered_positions(p, ["customer_unique_id"], order, ["customer_zip_code_prefix"])
-    starts = marked.where(
-        F.col("prev_customer_zip_code_prefix").isNull()
-        | (F.col("prev_customer_zip_code_prefix") != F.col("customer_zip_code_prefix"))
-    ).select("customer_unique_id", "customer_zip_code_prefix", *order)
-    versions = ordered_positions(starts, ["customer_unique_id"], order, ["order_purchase_timestamp"])
-    return versions.select(
-        "customer_unique_id",
-        F.col("_pos").cast("int").alias("version"),
-        "customer_zip_code_prefix",
-        F.col("order_purchase_timestamp").alias("valid_from"),
-        F.col("next_order_purchase_timestamp").alias("valid_to"),
-        F.col("next_order_purchase_timestamp").isNull().alias("is_current"),
-    )
+    return value_versions(known, "customer_unique_id", "customer_zip_code_prefix", order)

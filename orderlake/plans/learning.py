@@ -60,7 +60,7 @@ def rfm_kmeans_clusters(values: DataFrame, k: int = 5, seed: int = 7) -> DataFra
 
 
 def late_delivery_features(
-    facts: DataFrame, items: DataFrame, products: DataFrame, sellers: DataFrame, distances: DataFrame
+    facts: DataFrame, items: DataFrame, payments: DataFrame, products: DataFrame, sellers: DataFrame, distances: DataFrame
 ) -> DataFrame:
     """Per order, what is known at purchase time, plus the ``late`` label where delivered.
 
@@ -75,7 +75,13 @@ def late_delivery_features(
         F.max(F.coalesce("seller_state", F.lit("?"))).alias("seller_state"),
     )
     ts = F.col("order_purchase_timestamp")
-    f = facts.join(lines, "order_id", "left").join(way, "order_id", "left").where(F.col("order_estimated_delivery_date").isNotNull())
+    # The order's type of payment is that of its largest one.
+    largest = F.max(F.struct("payment_value", "payment_type"))["payment_type"]
+    paid = payments.groupBy("order_id").agg(
+        F.max("payment_installments").cast("double").alias("installments"), largest.alias("payment_type")
+    )
+    known = facts.join(lines, "order_id", "left").join(paid, "order_id", "left").join(way, "order_id", "left")
+    f = known.where(F.col("order_estimated_delivery_date").isNotNull())
     return f.select(
         "order_id",
         DAY_COLUMN,
@@ -89,6 +95,10 @@ def late_delivery_features(
         F.log1p(F.coalesce("weight_g", F.lit(0.0))).alias("log_weight"),
         F.coalesce("sellers", F.lit(0.0)).alias("sellers"),
         F.log1p(F.coalesce("distance_km", F.lit(0.0))).alias("log_distance"),
+        F.log1p(F.col("payment_total")).alias("log_paid"),
+        F.col("payment_count").cast("double").alias("payments"),
+        F.coalesce("installments", F.lit(0.0)).alias("installments"),
+        F.coalesce("payment_type", F.lit("?")).alias("payment_type"),
         F.coalesce("customer_state", F.lit("?")).alias("customer_state"),
         F.coalesce("seller_state", F.lit("?")).alias("seller_state"),
         F.when(
@@ -109,11 +119,12 @@ def late_delivery_classifier(features: DataFrame, holdout_share: float = 0.2) ->
     cutoff = F.date_from_unix_date(cut_day.scalar())
     train = labelled.where(F.to_date(DAY_COLUMN) < cutoff)
     numeric = ["promised_days", "hour", "weekday", "month", "items", "log_price", "log_freight", "log_weight", "sellers", "log_distance"]
+    numeric += ["log_paid", "payments", "installments"]
     pipe = Pipeline(
         stages=[
-            StringIndexer(inputCols=["customer_state", "seller_state"], outputCols=["_cs", "_ss"], handleInvalid="keep"),
-            OneHotEncoder(inputCols=["_cs", "_ss"], outputCols=["_csv", "_ssv"], handleInvalid="keep"),
-            VectorAssembler(inputCols=numeric + ["_csv", "_ssv"], outputCol="_raw"),
+            StringIndexer(inputCols=["customer_state", "seller_state", "payment_type"], outputCols=["_cs", "_ss", "_pt"], handleInvalid="keep"),
+            OneHotEncoder(inputCols=["_cs", "_ss", "_pt"], outputCols=["_csv", "_ssv", "_ptv"], handleInvalid="keep"),
+            VectorAssembler(inputCols=numeric + ["_csv", "_ssv", "_ptv"], outputCol="_raw"),
             StandardScaler(inputCol="_raw", outputCol="features"),
             LogisticRegression(labelCol="label", featuresCol="features", maxIter=50, regParam=0.01),
         ]

@@ -1,9 +1,12 @@
-"""Reference SQL (DuckDB dialect) for the star schema and the ingest report of all tables."""
+"""Reference SQL (DuckDB dialect) for the star schema, the ingest report of all tables and the totals of gold."""
 
 from __future__ import annotations
 
 from orderlake.plans.cleansing_sql import CLEAN_CUSTOMERS_CTE, CLEAN_ITEMS_CTE, CLEAN_PRODUCTS_CTE
-from orderlake.plans.layers_sql import BRONZE_CTE, DELIVERY_DAYS, FIRST_DAY_CTE, SILVER_CTE
+from orderlake.plans.customers_sql import RFM_CUSTOMER_VALUES_SQL
+from orderlake.plans.delivery_sql import DELIVERY_DELAY_BY_ZIP_PREFIX_SQL
+from orderlake.plans.layers_sql import BRONZE_CTE, DELIVERY_DAYS, FIRST_DAY_CTE, GOLD_DAILY_SUMMARY_SQL, SILVER_CTE
+from orderlake.plans.order_model_sql import DAILY_SALES_SUMMARY_SQL
 
 # Order lines with their dimension keys.
 SALES_STAR_SCHEMA_SQL = f"""WITH {BRONZE_CTE}, {SILVER_CTE}, {FIRST_DAY_CTE}, {CLEAN_CUSTOMERS_CTE}, {CLEAN_ITEMS_CTE}, {CLEAN_PRODUCTS_CTE}
@@ -31,3 +34,20 @@ FULL_DATASET_SILVER_SQL = f"WITH {BRONZE_CTE}, {SILVER_CTE} " + " UNION ALL ".jo
     [_report_row("shop_orders", "SELECT count(*) FROM silver")]
     + [_report_row(t, f"SELECT count(*) FROM (SELECT DISTINCT {key} FROM {t})" if key else f"SELECT count(*) FROM {t}") for t, key in _KEYS.items()]
 )
+
+
+def _gold_row(table: str, rows: str, orders: str, money: str | None = None) -> str:
+    amount = f"coalesce(sum(CAST({money} AS DECIMAL(38, 10))), 0)" if money else "NULL"
+    return f"""SELECT '{table}' AS table_name, count(*) AS row_count, CAST(coalesce(sum({orders}), 0) AS BIGINT) AS orders,
+  CAST({amount} AS DOUBLE) AS amount FROM ({rows})"""
+
+
+# Totals of each gold table.
+NIGHTLY_GOLD_RUN_SQL = " UNION ALL ".join(
+    [
+        _gold_row("daily_orders_summary", GOLD_DAILY_SUMMARY_SQL, "total_orders"),
+        _gold_row("daily_sales", DAILY_SALES_SUMMARY_SQL, "orders", "payments"),
+        _gold_row("customer_rfm", RFM_CUSTOMER_VALUES_SQL, "frequency", "monetary"),
+        _gold_row("postal_delivery", DELIVERY_DELAY_BY_ZIP_PREFIX_SQL, "delivered_orders"),
+    ]
+)

@@ -5,6 +5,8 @@ import pytest
 from helpers import assert_same_rows
 from orderlake.__main__ import main
 from orderlake.plans.layer_runs import backfill, read_gold
+from orderlake.plans.reports import stored_report
+from orderlake.sources.lake import lake_layout, partitioned_write
 
 
 def test_bad_day_exits_before_any_write(spark, data_root, tmp_dir):
@@ -29,3 +31,18 @@ def test_one_layer_is_retried_without_the_source(spark, data_root, tmp_dir):
     orders = spark.read.parquet(f"{data_root}/sf0.001/shop_orders.parquet")
     want = backfill(orders, f"{tmp_dir}/other", "2017-11-24", "2017-11-25")
     assert_same_rows(read_gold(spark, lake, "2017-11-24", "2017-11-25").collect(), want.collect())
+
+
+def test_reports_read_only_stored_gold(spark, tmp_dir):
+    # Made-up gold rows: there are no orders they could be computed from.
+    gold = [("delivered", 3, 2.5, "2017-11-25"), ("odd status", 1, None, "2017-11-24"), ("approved", 2, None, "2017-11-24")]
+    rows = spark.createDataFrame(gold, "order_status string, total_orders bigint, avg_delivery_days double, ingestion_date string")
+    partitioned_write(rows, lake_layout(f"{tmp_dir}/lake")["gold"])
+    report = ["report", "--lake", f"{tmp_dir}/lake", "--start", "2017-11-24", "--end", "2017-11-25", "--output"]
+    main([*report, f"{tmp_dir}/daily"])
+    main([*report, f"{tmp_dir}/statuses", "--by-status"])
+    daily = stored_report(spark, f"{tmp_dir}/lake", "2017-11-24", "2017-11-25")
+    assert [tuple(r) for r in daily.collect()] == sorted((d, s, n, days) for s, n, days, d in gold)
+    assert spark.read.parquet(f"{tmp_dir}/daily").count() == 3
+    found = spark.read.parquet(f"{tmp_dir}/statuses").select("ingestion_date", "delivered", "approved").collect()
+    assert sorted(map(tuple, found)) == [("2017-11-24", None, 2.0), ("2017-11-25", 3.0, None)]

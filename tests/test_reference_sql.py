@@ -19,6 +19,8 @@ from orderlake.plans import (
 CASES = {
     "full_dataset_silver": marts_sql.FULL_DATASET_SILVER_SQL,
     "sales_star_schema": marts_sql.SALES_STAR_SCHEMA_SQL,
+    "nightly_gold_run": marts_sql.NIGHTLY_GOLD_RUN_SQL,
+    "order_status_history": changes_sql.ORDER_STATUS_HISTORY_SQL,
     "open_orders_daily": changes_sql.OPEN_ORDERS_DAILY_SQL,
     "order_volume_alerts": timeseries_sql.ORDER_VOLUME_ALERTS_SQL,
     "flagship_summary": layers_sql.GOLD_DAILY_SUMMARY_SQL,
