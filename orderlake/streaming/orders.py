@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from orderlake.functions.timestamps import calendar_days_between, day_text, parse_time
+from orderlake.functions.timestamps import day_text, parse_time
 from orderlake.operators.days import DAY_COLUMN
 from orderlake.operators.dedup import keep_first
 from orderlake.plans.layers import gold_daily_summary, parse_timestamps
@@ -40,7 +40,7 @@ def stamped(raw: DataFrame) -> DataFrame:
     return raw.withColumn(DAY_COLUMN, day).where(F.col(DAY_COLUMN).isNotNull())
 
 
-def _trigger(writer, once: bool):
+def trigger(writer, once: bool):
     return writer.trigger(availableNow=True) if once else writer
 
 
@@ -54,13 +54,13 @@ def start_bronze_ingest(raw_stream: DataFrame, bronze_path: str, checkpoint: str
         append_batch(stamped(batch).select(*RAW_ORDER_COLUMNS, DAY_COLUMN), bronze_path, batch_id)
 
     w = raw_stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    return _trigger(w, available_now).start()
+    return trigger(w, available_now).start()
 
 
 # ----------------------------------------------------------- silver and gold
 
 
-def _best_rows(rows: DataFrame) -> DataFrame:
+def best_rows(rows: DataFrame) -> DataFrame:
     order = ["order_status"] + [c for c in RAW_ORDER_COLUMNS if c not in ("order_id", "order_status")]
     return keep_first(rows, [DAY_COLUMN, "order_id"], order=order)
 
@@ -79,7 +79,7 @@ def start_layers_upsert(raw_stream: DataFrame, lake: str, checkpoint: str, avail
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = stamped(batch).select(*RAW_ORDER_COLUMNS, DAY_COLUMN)
-        upsert_partitions(rows, candidates, _best_rows)
+        upsert_partitions(rows, candidates, best_rows)
         touched = touched_keys(rows, DAY_COLUMN)
         if not touched:
             return
@@ -93,7 +93,7 @@ def start_layers_upsert(raw_stream: DataFrame, lake: str, checkpoint: str, avail
         replace_partitions(gold_daily_summary(silver), layout["gold"], touched, clear_missing=True)
 
     w = raw_stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    return _trigger(w, available_now).start()
+    return trigger(w, available_now).start()
 
 
 # ------------------------------------------------------------- hourly counts
@@ -118,7 +118,7 @@ def start_hourly_order_counts(raw_stream: DataFrame, table: str, checkpoint: str
 
     counts = hourly_order_counts(raw_stream)
     w = counts.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
-    return _trigger(w, available_now).start()
+    return trigger(w, available_now).start()
 
 
 def _scan_or_empty(spark: SparkSession, table: LakeTable, ddl: str) -> DataFrame:
@@ -169,7 +169,7 @@ def start_order_status_current(changes_stream: DataFrame, table: str, checkpoint
         )
 
     w = current_status(changes_stream).writeStream.outputMode("update").foreachBatch(write)
-    return _trigger(w.option("checkpointLocation", checkpoint), available_now).start()
+    return trigger(w.option("checkpointLocation", checkpoint), available_now).start()
 
 
 def read_order_status_current(spark: SparkSession, table: str) -> DataFrame:
@@ -188,48 +188,6 @@ def read_order_status_current(spark: SparkSession, table: str) -> DataFrame:
     )
 
 
-def late_alerts(changes_stream: DataFrame, orders: DataFrame) -> DataFrame:
-    """First alerting change per order: delivery date after the order's estimated date.
-
-    ``orders`` is a static frame of (order_id, order_estimated_delivery_date);
-    the stream-static join needs no state of its own.
-    """
-    est = orders.select("order_id", "order_estimated_delivery_date").where(
-        F.col("order_estimated_delivery_date").isNotNull()
-    )
-    c = changes_stream.where(F.col("order_status").isNotNull()).select(
-        "order_id", "changed_at", parse_time("order_delivered_customer_date").alias("delivered")
-    )
-    j = c.join(est, "order_id", "inner")
-    late = calendar_days_between("delivered", "order_estimated_delivery_date")
-    alerts = j.where(late > 0).select("order_id", "changed_at", late.cast("int").alias("days_late"))
-    return keep_first(alerts, ["order_id"], order=["changed_at", "days_late"], descending=["days_late"])
-
-
-def start_late_delivery_alerts(
-    changes_stream: DataFrame, orders: DataFrame, table: str, checkpoint: str, available_now: bool = True
-):
-    target = LakeTable(table, partition_col=BUCKET_COLUMN)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn(BUCKET_COLUMN, _bucket("order_id"))
-        upsert_partitions(
-            rows, target, lambda r: keep_first(r, ["order_id"], order=["changed_at", "days_late"], descending=["days_late"])
-        )
-
-    w = late_alerts(changes_stream, orders).writeStream.outputMode("update").foreachBatch(write)
-    return _trigger(w.option("checkpointLocation", checkpoint), available_now).start()
-
-
-def read_late_alerts(spark: SparkSession, table: str) -> DataFrame:
-    df = _scan_or_empty(
-        spark,
-        LakeTable(table, partition_col=BUCKET_COLUMN),
-        "order_id string, changed_at timestamp_ntz, days_late int, bucket string",
-    )
-    return df.select("order_id", F.col("changed_at").alias("first_alert_at"), "days_late")
-
-
 # ------------------------------------------------------------------ reviews
 
 
@@ -254,7 +212,7 @@ def start_review_scores_daily(reviews_stream: DataFrame, table: str, checkpoint:
         upsert_partitions(batch, target, lambda r: keep_first(r, ["day"], order=["reviews"], descending=["reviews"]))
 
     w = daily_review_scores(reviews_stream).writeStream.outputMode("update").foreachBatch(write)
-    return _trigger(w.option("checkpointLocation", checkpoint), available_now).start()
+    return trigger(w.option("checkpointLocation", checkpoint), available_now).start()
 
 
 def read_review_scores_daily(spark: SparkSession, table: str) -> DataFrame:
@@ -304,7 +262,7 @@ def start_csv_drop_ingest(
             append_batch(stamped(rows).select(*RAW_ORDER_COLUMNS, DAY_COLUMN), bronze_path, batch_id)
 
     w = files_stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    return _trigger(w, available_now).start()
+    return trigger(w, available_now).start()
 
 
 def _read_by_header(spark: SparkSession, files: Mapping[tuple[str, ...], Sequence[str]], schema) -> DataFrame:
