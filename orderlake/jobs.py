@@ -78,6 +78,11 @@ class Inputs:
     def silver(self) -> DataFrame:
         return layers.silver_orders(self.bronze)
 
+    @cached_property
+    def first_orders(self) -> DataFrame:
+        """One silver row per order id. It is partitioned by that id, so further steps per order need no shuffle."""
+        return layers.first_orders(self.bronze)
+
     @cached_property
     def gold(self) -> DataFrame:
         return layers.gold_daily_summary(self.silver)
@@ -112,7 +117,7 @@ class Inputs:
 
     @cached_property
     def cleansed(self) -> order_model.Cleansed:
-        return order_model.Cleansed(self.silver, self.customers, self.items, self.payments)
+        return order_model.Cleansed(self.first_orders, self.customers, self.items, self.payments)
 
     @cached_property
     def facts(self) -> DataFrame:
@@ -128,7 +133,7 @@ class Inputs:
 
     @cached_property
     def delivered(self) -> DataFrame:
-        return delivery.delivered_orders(self.silver)
+        return delivery.delivered_orders(self.first_orders)
 
     @cached_property
     def rfm(self) -> DataFrame:
@@ -339,6 +344,7 @@ def nightly_gold_run(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store silver, build every gold table from it, and report totals of the stored gold tables."""
     i = Inputs(spark, source_dir)
     i.silver = store(i.silver, "silver_orders", partition_col=DAY_COLUMN)
+    i.first_orders = layers.first_day_orders(i.silver)
     for name in ("customers", "items", "payments", "centroids"):
         # Everything derived from here on reads the stored table.
         setattr(i, name, store(getattr(i, name), f"silver_{name}"))
@@ -368,7 +374,7 @@ def unified_order_model(spark: SparkSession, source_dir: str) -> DataFrame:
 def sales_star_schema(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store order lines as facts by day beside their four dimensions; returns the facts."""
     i = Inputs(spark, source_dir)
-    orders = layers.first_day_orders(i.silver)
+    orders = i.first_orders
     store(star_schema.date_dimension(orders), "dim_date")
     for name, members, key in (("customer", i.customers, "customer_id"), ("product", i.products, "product_id"), ("seller", i.sellers, "seller_id")):
         store(star_schema.with_unknown(members, key), f"dim_{name}")
@@ -472,14 +478,14 @@ def seller_cohort_activity(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def purchase_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     i = Inputs(spark, source_dir)
-    return customers.purchase_gaps(customers.buyer_purchases(i.silver, i.customers))
+    return customers.purchase_gaps(customers.buyer_purchases(i.first_orders, i.customers))
 
 
 def customer_address_history(spark: SparkSession, source_dir: str) -> DataFrame:
     i = Inputs(spark, source_dir)
     path = new_folder(spark, "customer_address_history")
-    if not histories.merge_address_history(customers.buyer_purchases(i.silver, i.customers), path):
-        return customers.customer_address_history(customers.buyer_purchases(i.silver, i.customers))
+    if not histories.merge_address_history(customers.buyer_purchases(i.first_orders, i.customers), path):
+        return customers.customer_address_history(customers.buyer_purchases(i.first_orders, i.customers))
     return table_scan(spark, histories.address_table(path)).drop(histories.MONTH_COLUMN)
 
 
@@ -529,7 +535,7 @@ def approval_lag_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def carrier_handoff_vs_limit(spark: SparkSession, source_dir: str) -> DataFrame:
     i = Inputs(spark, source_dir)
-    return delivery.carrier_handoff_vs_limit(i.items, i.silver)
+    return delivery.carrier_handoff_vs_limit(i.items, i.first_orders)
 
 
 def order_status_funnel_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -548,7 +554,7 @@ def late_delivery_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def review_score_by_delay_bucket(spark: SparkSession, source_dir: str) -> DataFrame:
     i = Inputs(spark, source_dir)
-    return reviews.review_score_by_delay_bucket(i.reviews, i.silver)
+    return reviews.review_score_by_delay_bucket(i.reviews, i.first_orders)
 
 
 def seller_review_scores(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -638,7 +644,7 @@ def open_orders_daily(spark: SparkSession, source_dir: str) -> DataFrame:
 def order_status_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store every status of every order with the time it held."""
     i = Inputs(spark, source_dir)
-    return store(histories.order_status_history(i.silver, i.table("order_changes")), "order_status_history")
+    return store(histories.order_status_history(i.first_orders, i.table("order_changes")), "order_status_history")
 
 
 def status_transitions_from_changes(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -58,16 +58,19 @@ def keep_first(
 
     ``order`` defaults to every non-key column in table order, so exact repeats
     collapse and the survivor does not depend on input order or partitioning.
-    Strings compare by code point (Spark's binary UTF-8 order).
+    Strings compare by code point (Spark's binary UTF-8 order). Values that are part of the sort key
+    are read back from it, so each is shuffled once.
     """
     keys = list(keys)
     rest = [c for c in df.columns if c not in keys]
     order = list(order) if order is not None else rest
-    best = F.min(F.struct(sort_key(df, order, descending).alias("k"), F.struct(*rest).alias("row")))
+    found = {c: f"_best.k.k{i}.v" for i, c in enumerate(order) if c not in descending}
+    carried = [c for c in rest if c not in found]
+    found |= {c: f"_best.row.{c}" for c in carried}
+    row = [F.struct(*carried).alias("row")] if carried else []
+    best = F.min(F.struct(sort_key(df, order, descending).alias("k"), *row))
     picked = df.groupBy(*keys).agg(best.alias("_best"))
-    return picked.select(*[F.col(k) for k in keys], *[F.col(f"_best.row.{c}").alias(c) for c in rest]).select(
-        *df.columns
-    )
+    return picked.select(*[F.col(c) if c in keys else F.col(found[c]).alias(c) for c in df.columns])
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:

@@ -86,3 +86,14 @@ def first_day_orders(silver: DataFrame) -> DataFrame:
     """
     with_id = silver.where(F.col("order_id").isNotNull())
     return keep_first(with_id, ["order_id"], order=[DAY_COLUMN])
+
+
+def first_orders(bronze: DataFrame) -> DataFrame:
+    """What :func:`first_day_orders` gives for the silver rows of ``bronze``, with one shuffle instead of two.
+
+    A copy without a status never stands for its order while another copy of that day has one, so such
+    copies are dropped first. The best of the others is that of the earliest day.
+    """
+    rows = drop_null_rows(bronze, ["order_id", "order_status"])
+    others = [c for c in bronze.columns if c not in ("order_id", "order_status", DAY_COLUMN)]
+    return parse_timestamps(keep_first(rows, ["order_id"], order=[DAY_COLUMN, "order_status", *others]))

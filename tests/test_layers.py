@@ -1,7 +1,8 @@
 from pyspark.sql import functions as F
 
 from golden import EXPECTED_COUNTS, EXPECTED_GOLD, day_counts, gold_rows, source
-from orderlake.plans.layers import bronze_all_days, bronze_orders, gold_daily_summary, silver_orders
+from helpers import assert_same_rows
+from orderlake.plans.layers import bronze_all_days, bronze_orders, first_day_orders, first_orders, gold_daily_summary, silver_orders
 
 
 def test_golden_case_end_to_end(spark):
@@ -57,3 +58,11 @@ def test_bronze_filter_reaches_the_parquet_scan(spark, tmp_dir):
     plan = bronze_orders(spark.read.parquet(f"{tmp_dir}/orders"), "2017-10-02")._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "order_purchase_timestamp" in plan.split("PushedFilters")[1][:300]
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_first_orders_need_one_shuffle(spark, data_root):
+    bronze = bronze_all_days(spark.read.parquet(f"{data_root}/odd/shop_orders.parquet"))
+    want = first_day_orders(silver_orders(bronze))
+    found = first_day_orders(first_orders(bronze))
+    assert_same_rows(found.select(*want.columns).collect(), want.collect())
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
