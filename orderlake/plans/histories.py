@@ -16,7 +16,7 @@ from orderlake.operators.days import day_in
 from orderlake.operators.history import value_versions
 from orderlake.plans.customers import customer_address_history
 from orderlake.plans.layers import first_day_orders
-from orderlake.sources.lake import LakeTable, partitioned_write, replace_partitions, table_exists, table_scan
+from orderlake.sources.lake import LakeTable, partitioned_write, replace_partitions, stored_days, table_exists, table_scan
 
 MONTH_COLUMN = "start_month"
 BUYER = "customer_unique_id"
@@ -45,7 +45,7 @@ def merge_address_history(purchases: DataFrame, path: str, days: Sequence[str] |
     fresh = customer_address_history(named).withColumn(MONTH_COLUMN, F.date_format("valid_from", "yyyy-MM"))
     if first:
         partitioned_write(fresh, table, mode="append")
-        return sorted(r[0] for r in table_scan(spark, table).select(MONTH_COLUMN).distinct().collect()) if table_exists(spark, table) else []
+        return stored_days(spark, table)
     fresh = fresh.checkpoint()
     stored = table_scan(spark, table).select(*fresh.columns)
     known = stored if buyers is None else stored.join(buyers, BUYER, "left_semi").select(*fresh.columns)
