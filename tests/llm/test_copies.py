@@ -105,6 +105,12 @@ def test_near_copies_match_brute_force(spark):
     assert drop_near_copies(docs.limit(0)).count() == 0
 
 
+def test_exploded_fingerprints_are_never_broadcast(spark, capsys):
+    near_links(spark.range(100).select(F.col("id").alias("fingerprint"))).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("SortMergeJoin") == 2 and "Broadcast" not in plan
+
+
 def test_crowded_segments_link_the_same_groups(spark):
     rng = random.Random(4)
     centres = [rng.getrandbits(64) for _ in range(3)]
