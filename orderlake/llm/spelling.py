@@ -57,7 +57,8 @@ def near_words(words: DataFrame, shortest: int, parts: int = 5) -> DataFrame:
     """
     keyed = words.select("word", F.explode(_signatures(F.col("word"), shortest // 2, parts)).alias("key"))
     other = keyed.withColumnRenamed("word", "near")
-    pairs = keyed.join(other, "key").where("word < near").where(F.levenshtein("word", "near", 1) == 1)
+    # Spark judges the keys by the small table of words and would send them all through the driver.
+    pairs = keyed.join(other.hint("merge"), "key").where("word < near").where(F.levenshtein("word", "near", 1) == 1)
     pairs = stored(pairs.select("word", "near").distinct(), "near-words")
     return pairs.union(pairs.select("near", "word"))
 

@@ -1,6 +1,7 @@
 import random
 from collections import Counter
 
+from orderlake.llm import spelling
 from orderlake.llm.spelling import letter_runs, spelling_variants
 
 LETTERS = "abcdeé"
@@ -52,6 +53,13 @@ def test_variants_match_a_comparison_of_all_words(spark):
     assert ("chaina", "chainab", "chainabbb", 5, 1, 25) in want and ("tiewor", "atiewor", "atiewor", 5, 2, 25) in want
 
 
+def test_exploded_keys_are_never_broadcast(spark, capsys, monkeypatch):
+    monkeypatch.setattr(spelling, "stored", lambda df, name: df)
+    spelling.near_words(spark.range(100).selectExpr("concat('letters', id) AS word"), 6).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_no_words_give_no_groups(spark):
     assert spelling_variants(spark.createDataFrame([], "word string")).count() == 0
 
