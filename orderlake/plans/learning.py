@@ -28,11 +28,15 @@ from pyspark.sql import functions as F
 from orderlake.functions.timestamps import calendar_days_between
 from orderlake.operators.days import DAY_COLUMN
 from orderlake.plans.timeseries import daily_orders
+from orderlake.workspace import stored
 
 
 def rfm_kmeans_clusters(values: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
-    """Cluster buyers on standardised recency, log frequency and log monetary value (k-means)."""
-    feats = values.withColumns(
+    """Cluster buyers on standardised recency, log frequency and log monetary value (k-means).
+
+    The values are stored first, since every step of the training reads them again.
+    """
+    feats = stored(values, "buyer-values").withColumns(
         {
             "_r": F.col("recency_days").cast("double"),
             "_f": F.log1p(F.col("frequency").cast("double")),
