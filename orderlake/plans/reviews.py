@@ -59,20 +59,22 @@ def review_response_time(reviews: DataFrame) -> DataFrame:
 
 
 def review_words(reviews: DataFrame) -> DataFrame:
-    """One row per word occurrence in a scored comment: score, review key and lower-case word."""
+    """One row per word occurrence in a scored comment: score, lower-case word, and ``first`` at its first one in the review."""
     r = reviews.where(F.col("review_score").isNotNull() & F.col("review_comment_message").isNotNull())
-    words = F.explode(F.split("review_comment_message", NON_LETTERS)).alias("word")
-    r = r.select("review_score", "review_id", "order_id", words).where(F.length("word") > 0)
-    return r.withColumn("word", F.lower("word"))
+    found = F.filter(F.split("review_comment_message", NON_LETTERS), lambda w: F.length(w) > 0)
+    r = r.select("review_score", F.sort_array(F.transform(found, F.lower)).alias("words"))
+    # In sorted order equal words are neighbours, so a review's distinct words are known without a shuffle.
+    first = F.transform("words", lambda w, i: F.struct(w.alias("word"), (~w.eqNullSafe(F.get("words", i - 1))).alias("first")))
+    return r.select("review_score", F.inline(first))
 
 
 def review_word_frequencies(reviews: DataFrame, k: int = 20) -> DataFrame:
-    """The ``k`` most used words per score, with occurrences and the reviews containing them."""
-    per_review = review_words(reviews).groupBy("review_score", "review_id", "order_id", "word").agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    per_word = per_review.groupBy("review_score", "word").agg(
-        F.sum("n").cast("bigint").alias("occurrences"), F.count(F.lit(1)).cast("bigint").alias("reviews")
+    """The ``k`` most used words per score, with occurrences and the reviews containing them.
+
+    ``reviews`` has one row per review, as cleansing leaves it.
+    """
+    per_word = review_words(reviews).groupBy("review_score", "word").agg(
+        F.count(F.lit(1)).alias("occurrences"), F.count_if("first").alias("reviews")
     )
     ranked = top_k_per_group(per_word, ["review_score"], [F.col("occurrences").desc(), F.col("word").asc()], k)
     return ranked.select("review_score", F.col("rank").cast("int"), "word", "occurrences", "reviews")

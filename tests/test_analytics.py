@@ -10,6 +10,7 @@ from orderlake import jobs
 from orderlake.plans import learning
 from orderlake.plans.customers import cohort_retention
 from orderlake.plans.layers import order_delivery_days
+from orderlake.plans.reviews import review_word_frequencies
 
 
 @pytest.fixture(scope="module")
@@ -193,3 +194,29 @@ def test_delivery_days_by_seller_state_against_exact_values(spark, medium):
         for q, v in ((0.5, r.p50), (0.9, r.p90)):
             ranks = [k + 1 for k, x in enumerate(vs) if x == v]
             assert ranks and min(abs(k - q * n) for k in ranks) <= 0.01 * n + 1
+
+
+def test_buyer_values_are_stored_before_training(spark):
+    values = spark.range(40).selectExpr("id AS customer_unique_id", "id AS recency_days", "id % 3 AS frequency", "double(id) AS monetary")
+    assert "buyer-values" in str(learning.rfm_kmeans_clusters(values, k=2).inputFiles())
+
+
+def test_order_features_are_stored_before_training(spark):
+    numbers = "promised_days hour weekday month items log_price log_freight log_weight sellers log_distance log_paid payments installments"
+    features = spark.range(40).selectExpr(
+        "id AS order_id", "string(date_add(date'2017-01-01', int(id))) AS ingestion_date", "double(id % 2) AS label",
+        *[f"double(id % 5) AS {name}" for name in numbers.split()],
+        *[f"string(id % 3) AS {name}" for name in ("customer_state", "seller_state", "payment_type")],
+    )
+    assert "order-features" in str(learning.late_delivery_classifier(features).inputFiles())
+
+
+def test_words_are_counted_without_grouping_by_review(spark, capsys):
+    reviews = spark.range(3).selectExpr(
+        "string(id) AS review_id", "string(id) AS order_id", "5L AS review_score",
+        "element_at(array('Bom, bom! não', 'bom', NULL), int(id) + 1) AS review_comment_message",
+    )
+    found = review_word_frequencies(reviews)
+    assert [tuple(r) for r in found.orderBy("rank").collect()] == [(5, 1, "bom", 3, 2), (5, 2, "não", 1, 1)]
+    found.explain()
+    assert "review_id" not in capsys.readouterr().out
