@@ -20,11 +20,12 @@ from pyspark.sql.streaming import StreamingQuery
 from orderlake.functions.timestamps import day_text, parse_time
 from orderlake.operators.days import DAY_COLUMN
 from orderlake.operators.dedup import keep_first
+from orderlake.plans.changes import newest_changes
 from orderlake.plans.layers import gold_daily_summary, parse_timestamps
 from orderlake.schemas import RAW_ORDER_COLUMNS, SOURCE_SCHEMAS
 from orderlake.sources.files import csv_headers, csv_scan
-from orderlake.sources.lake import LakeTable, lake_layout, replace_partitions, table_exists, table_scan
-from orderlake.streaming.sinks import append_batch, touched_keys, upsert_partitions
+from orderlake.sources.lake import BATCH_COLUMN, LakeTable, lake_layout, partition_scan, replace_partitions, table_exists, table_scan
+from orderlake.streaming.sinks import append_batch, keep_batch, touched_keys, upsert_partitions
 
 BUCKETS = 64
 BUCKET_COLUMN = "bucket"
@@ -99,25 +100,30 @@ def start_layers_upsert(raw_stream: DataFrame, lake: str, checkpoint: str, avail
 # ------------------------------------------------------------- hourly counts
 
 
-def hourly_order_counts(raw_stream: DataFrame) -> DataFrame:
-    """Distinct non-NULL order ids per one-hour window of purchase time (streaming aggregate)."""
+def hourly_orders(raw: DataFrame) -> DataFrame:
+    """Each non-NULL order id once per one-hour window of purchase time."""
     ts = parse_time("order_purchase_timestamp")
-    rows = raw_stream.select("order_id", F.date_trunc("hour", ts).cast("timestamp_ntz").alias("window_start"))
-    rows = rows.where(F.col("order_id").isNotNull() & F.col("window_start").isNotNull())
-    distinct = rows.dropDuplicates(["window_start", "order_id"])
-    return distinct.groupBy("window_start").agg(F.count(F.lit(1)).cast("bigint").alias("orders"))
+    rows = raw.select("order_id", F.date_trunc("hour", ts).cast("timestamp_ntz").alias("window_start"))
+    return rows.where(F.col("order_id").isNotNull() & F.col("window_start").isNotNull()).distinct()
 
 
 def start_hourly_order_counts(raw_stream: DataFrame, table: str, checkpoint: str, available_now: bool = True):
-    """Maintain hourly distinct order counts; each batch upserts the hours it changed."""
-    target = LakeTable(table, partition_col="day")
+    """Maintain hourly distinct order counts.
+
+    Each batch stores the orders that no earlier batch had in the same hour, and adds their counts.
+    """
+    counted, counts = LakeTable(f"{table}/counted", partition_col=BATCH_COLUMN), f"{table}/counts"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("day", day_text("window_start"))
-        upsert_partitions(rows, target, lambda r: keep_first(r, ["window_start"], order=["orders"], descending=["orders"]))
+        rows = hourly_orders(batch)
+        if table_exists(batch.sparkSession, counted):
+            # A replayed batch must not take its own rows for earlier ones.
+            earlier = table_scan(batch.sparkSession, counted).where(F.col(BATCH_COLUMN) != str(batch_id))
+            rows = rows.join(earlier, ["window_start", "order_id"], "left_anti")
+        new = keep_batch(rows, counted.path, batch_id)
+        keep_batch(new.groupBy("window_start").agg(F.count(F.lit(1)).alias("orders")), counts, batch_id)
 
-    counts = hourly_order_counts(raw_stream)
-    w = counts.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
+    w = raw_stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return trigger(w, available_now).start()
 
 
@@ -129,8 +135,9 @@ def _scan_or_empty(spark: SparkSession, table: LakeTable, ddl: str) -> DataFrame
 
 
 def read_hourly_counts(spark: SparkSession, table: str) -> DataFrame:
-    df = _scan_or_empty(spark, LakeTable(table, partition_col="day"), "window_start timestamp_ntz, orders bigint, day string")
-    return df.select(
+    counts = LakeTable(f"{table}/counts", partition_col=BATCH_COLUMN)
+    df = _scan_or_empty(spark, counts, "window_start timestamp_ntz, orders bigint, batch string")
+    return df.groupBy("window_start").agg(F.sum("orders").alias("orders")).select(
         "window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"), "orders"
     )
 
@@ -138,19 +145,6 @@ def read_hourly_counts(spark: SparkSession, table: str) -> DataFrame:
 # ------------------------------------------------------------ order changes
 
 
-def current_status(changes_stream: DataFrame) -> DataFrame:
-    """Winning change per order so far: newest ``changed_at``, ties by the raw changed values."""
-    c = changes_stream.where(F.col("order_status").isNotNull()).select(
-        "order_id", "changed_at", "order_status", "order_delivered_carrier_date", "order_delivered_customer_date"
-    )
-    return keep_first(
-        c,
-        ["order_id"],
-        order=["changed_at", "order_status", "order_delivered_carrier_date", "order_delivered_customer_date"],
-        descending=["changed_at"],
-    )
-
-
 def start_order_status_current(changes_stream: DataFrame, table: str, checkpoint: str, available_now: bool = True):
     """Upsert each order's current status into a table bucketed by order id."""
     target = LakeTable(table, partition_col=BUCKET_COLUMN)

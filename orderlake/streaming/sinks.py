@@ -8,6 +8,7 @@ exactly-once results:
 * :func:`append_batch` writes the batch under ``<day>/batch=<id>`` with
   dynamic partition overwrite, so a replay rewrites only its own folders. The scans of
   ``sources.lake`` read such days like any other, and replacing a day replaces its batches;
+* :func:`keep_batch` stores the batch in one folder, for tables that are read whole;
 * :func:`upsert_partitions` merges the batch into the stored rows of the
   partitions it touches and replaces those partitions, and merging the same
   rows twice gives the same result.
@@ -40,6 +41,16 @@ def read_appended(spark: SparkSession, path: str, columns: Sequence[str], partit
     return table_scan(spark, LakeTable(path, partition_col=partition_col)).select(*columns)
 
 
+def keep_batch(df: DataFrame, path: str, batch_id: int) -> DataFrame:
+    """Store the rows of one micro-batch in a folder of its own under ``path`` and read them back.
+
+    A replay replaces them. Nothing that other batches stored is rewritten.
+    """
+    own = f"{path.rstrip('/')}/{BATCH_COLUMN}={int(batch_id)}"
+    df.write.mode("overwrite").parquet(own)
+    return df.sparkSession.read.schema(df.schema).parquet(own)
+
+
 def touched_keys(df: DataFrame, col: str) -> list[str]:
     """Distinct partition values present in one micro-batch (bounded by the batch's days or buckets)."""
     return sorted(str(r[0]) for r in df.select(col).distinct().collect() if r[0] is not None)

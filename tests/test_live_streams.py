@@ -4,6 +4,7 @@ All rows are made up.
 """
 
 import datetime as dt
+import os
 from collections import defaultdict
 
 from helpers import assert_same_rows
