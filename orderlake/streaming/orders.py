@@ -146,23 +146,16 @@ def read_hourly_counts(spark: SparkSession, table: str) -> DataFrame:
 
 
 def start_order_status_current(changes_stream: DataFrame, table: str, checkpoint: str, available_now: bool = True):
-    """Upsert each order's current status into a table bucketed by order id."""
+    """Upsert each order's current status, that of its newest change, into a table bucketed by order id."""
     target = LakeTable(table, partition_col=BUCKET_COLUMN)
 
+    def bucketed(changes: DataFrame) -> DataFrame:
+        return newest_changes(changes).withColumn(BUCKET_COLUMN, _bucket("order_id"))
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn(BUCKET_COLUMN, _bucket("order_id"))
-        upsert_partitions(
-            rows,
-            target,
-            lambda r: keep_first(
-                r,
-                ["order_id"],
-                order=["changed_at", "order_status", "order_delivered_carrier_date", "order_delivered_customer_date"],
-                descending=["changed_at"],
-            ),
-        )
+        upsert_partitions(bucketed(batch), target, bucketed)
 
-    w = current_status(changes_stream).writeStream.outputMode("update").foreachBatch(write)
+    w = changes_stream.writeStream.foreachBatch(write)
     return trigger(w.option("checkpointLocation", checkpoint), available_now).start()
 
 

@@ -95,6 +95,7 @@ def test_current_status_follows_the_newest_change(spark, tmp_dir):
         so.start_order_status_current(_stream(spark, feed, "order_changes"), out, f"{tmp_dir}/ckpt").awaitTermination()
     got = sorted((r["order_id"], r["order_status"], r["changed_at"].hour, r["order_delivered_customer_date"]) for r in so.read_order_status_current(spark, out).collect())
     assert got == [("a", "shipped", 5, dt.datetime(2017, 3, 9)), ("b", "canceled", 6, None)]
+    assert not os.path.exists(f"{tmp_dir}/ckpt/state")  # the table alone holds what earlier batches found
 
 
 def test_hourly_counts_take_each_order_once(spark, tmp_dir):
@@ -107,6 +108,7 @@ def test_hourly_counts_take_each_order_once(spark, tmp_dir):
         so.start_hourly_order_counts(_stream(spark, feed, "shop_orders"), out, f"{tmp_dir}/ckpt").awaitTermination()
     got = {r["window_start"].hour: r["orders"] for r in so.read_hourly_counts(spark, out).collect()}
     assert got == {h: len(found) for h, found in hours.items()}
+    assert not os.path.exists(f"{tmp_dir}/ckpt/state")
 
 
 def test_review_scores_ignore_copies(spark, tmp_dir):
