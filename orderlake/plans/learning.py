@@ -116,8 +116,10 @@ def late_delivery_classifier(features: DataFrame, holdout_share: float = 0.2) ->
     """Train on the earlier delivered orders, score every order; returns probabilities and the split.
 
     The split is by purchase day: the latest ``holdout_share`` of days are held
-    out, as a model used at purchase time only ever sees the past.
+    out, as a model used at purchase time only ever sees the past. The features
+    are stored first, since every step of the training reads them again.
     """
+    features = stored(features, "order-features")
     labelled = features.where(F.col("label").isNotNull())
     cut_day = labelled.select(F.percentile_approx(F.unix_date(F.to_date(DAY_COLUMN)), 1 - holdout_share, 10_000))
     cutoff = F.date_from_unix_date(cut_day.scalar())
