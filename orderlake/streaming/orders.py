@@ -66,32 +66,38 @@ def best_rows(rows: DataFrame) -> DataFrame:
     return keep_first(rows, [DAY_COLUMN, "order_id"], order=order)
 
 
+def keep_candidates(rows: DataFrame, path: str, batch_id: int) -> DataFrame:
+    """Keep a micro-batch's best rows, sorted by day so that later batches read just the days they need."""
+    return keep_batch(best_rows(rows).sortWithinPartitions(DAY_COLUMN), path, batch_id)
+
+
+def store_days(silver: DataFrame, layout: Mapping[str, LakeTable], days: Sequence[str]) -> None:
+    """Replace ``days`` of silver, then the same days of gold from what silver now holds."""
+    held = replace_partitions(silver, layout["silver"], days, clear_missing=True)
+    if held:
+        stored = partition_scan(silver.sparkSession, layout["silver"], held[0], held[-1], held)
+        replace_partitions(gold_daily_summary(stored), layout["gold"], days, clear_missing=True)
+
+
 def start_layers_upsert(raw_stream: DataFrame, lake: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Keep silver and gold current as raw orders stream in.
 
-    The best raw row seen so far per (day, order id) is kept in a candidate
-    table; each micro-batch merges its rows into the candidates of the days
-    it touches, rewrites those days of silver (survivors with a status, times
-    parsed) and recomputes those days of gold. Merging is a ``min`` and hence
-    idempotent, so a replayed batch changes nothing.
+    Each micro-batch keeps its best raw row per (day, order id) as a candidate,
+    rewrites the days it touches of silver from all their candidates (survivors
+    with a status, times parsed) and recomputes those days of gold. Choosing is a
+    ``min`` and hence idempotent, so a replayed batch changes nothing.
     """
     layout = lake_layout(lake)
-    candidates = LakeTable(f"{lake.rstrip('/')}/silver_candidates/orders")
+    candidates = f"{lake.rstrip('/')}/silver_candidates"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = stamped(batch).select(*RAW_ORDER_COLUMNS, DAY_COLUMN)
-        upsert_partitions(rows, candidates, best_rows)
+        rows = keep_candidates(stamped(batch).select(*RAW_ORDER_COLUMNS, DAY_COLUMN), candidates, batch_id)
         touched = touched_keys(rows, DAY_COLUMN)
         if not touched:
             return
-        spark = batch.sparkSession
-        best = table_scan(spark, candidates).where(F.col(DAY_COLUMN).isin(touched))
-        silver = parse_timestamps(best).where(F.col("order_status").isNotNull()).select(
-            *RAW_ORDER_COLUMNS, DAY_COLUMN
-        )
-        silver = silver.checkpoint(eager=True)
-        replace_partitions(silver, layout["silver"], touched, clear_missing=True)
-        replace_partitions(gold_daily_summary(silver), layout["gold"], touched, clear_missing=True)
+        best = best_rows(batch.sparkSession.read.schema(rows.schema).parquet(candidates).where(F.col(DAY_COLUMN).isin(touched)))
+        silver = parse_timestamps(best).where(F.col("order_status").isNotNull())
+        store_days(silver.select(*RAW_ORDER_COLUMNS, DAY_COLUMN), layout, touched)
 
     w = raw_stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return trigger(w, available_now).start()

@@ -62,6 +62,8 @@ def test_streamed_silver_and_gold_do_not_depend_on_arrival_order(spark, data_roo
     assert_same_rows(table_scan(spark, layout["silver"]).select(*silver.columns).collect(), silver.collect())
     gold = gold_daily_summary(silver)
     assert_same_rows(table_scan(spark, layout["gold"]).select(*gold.columns).collect(), gold.collect())
+    # Every batch keeps its own candidates and rewrites no others.
+    assert sorted(os.listdir(f"{tmp_dir}/lake/silver_candidates")) == [f"batch={k}" for k in range(4)]
 
 
 def test_batch_layers_build_on_streamed_bronze(spark, data_root, tmp_dir):
