@@ -1,6 +1,6 @@
 """Sources and sinks: source tables, day-partitioned lake tables, CSV files and JDBC databases."""
 
-from orderlake.sources.files import csv_headers, csv_scan, load_datasets, write_csv
+from orderlake.sources.files import csv_headers, csv_layouts, csv_scan, load_datasets, write_csv
 from orderlake.sources.jdbc import Database, database_tables, jdbc_replace_table, jdbc_scan, range_predicates, scan_days
 from orderlake.sources.lake import (
     LakeTable,
@@ -17,6 +17,7 @@ from orderlake.sources.lake import (
 __all__ = [
     "Database",
     "csv_headers",
+    "csv_layouts",
     "csv_scan",
     "database_tables",
     "jdbc_replace_table",

@@ -23,7 +23,7 @@ from orderlake.operators.dedup import keep_first
 from orderlake.plans.changes import newest_changes
 from orderlake.plans.layers import gold_daily_summary, parse_timestamps
 from orderlake.schemas import RAW_ORDER_COLUMNS, SOURCE_SCHEMAS
-from orderlake.sources.files import csv_headers, csv_scan
+from orderlake.sources.files import csv_layouts, csv_scan
 from orderlake.sources.lake import BATCH_COLUMN, LakeTable, lake_layout, partition_scan, replace_partitions, table_exists, table_scan
 from orderlake.streaming.sinks import append_batch, keep_batch, touched_keys, upsert_partitions
 
@@ -241,12 +241,12 @@ def start_csv_drop_ingest(
         if not files:
             return
         accepted, rejected = {}, []
-        for names, having in csv_headers(spark, files).items():
+        for (names, broken), having in csv_layouts(spark, files).items():
             missing = ",".join(c for c in required if c not in names)
             if missing:
                 rejected += [(f, missing, int(batch_id)) for f in having]
             else:
-                accepted[names] = having
+                accepted[names, broken] = having
         if rejected:
             rej = spark.createDataFrame(rejected, "file string, missing_columns string, batch_id bigint")
             rej.write.mode("overwrite").parquet(f"{rejects_path.rstrip('/')}/batch={int(batch_id)}")
@@ -258,12 +258,15 @@ def start_csv_drop_ingest(
     return trigger(w, available_now).start()
 
 
-def _read_by_header(spark: SparkSession, files: Mapping[tuple[str, ...], Sequence[str]], schema) -> DataFrame:
-    """Files read with columns matched by header name, all as text; those with one header are read together."""
+def _read_by_header(spark: SparkSession, files: Mapping[tuple[tuple[str, ...], bool], Sequence[str]], schema) -> DataFrame:
+    """Files read with columns matched by header name, all as text; those with one header are read together.
+
+    Several tasks share a large file, unless a field in it spans lines.
+    """
     parts = []
-    for names, having in files.items():
+    for (names, broken), having in files.items():
         text = T.StructType([T.StructField(n, T.StringType(), True) for n in names])
-        parts.append(csv_scan(spark, having, text, null_tokens=()).select(*[F.col(c.name) for c in schema.fields]))
+        parts.append(csv_scan(spark, having, text, null_tokens=(), multi_line=broken).select(*[F.col(c.name) for c in schema.fields]))
     return reduce(DataFrame.unionByName, parts)
 
 

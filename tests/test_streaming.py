@@ -8,6 +8,7 @@ from helpers import assert_same_rows
 from orderlake.plans.layers import bronze_all_days, gold_daily_summary, silver_orders
 from orderlake.plans.layer_runs import build_bronze, build_gold, build_silver
 from orderlake.schemas import RAW_ORDER_COLUMNS, SOURCE_SCHEMAS
+from orderlake.sources.files import csv_layouts
 from orderlake.sources.lake import lake_layout, replace_partitions, stored_days, table_scan
 from orderlake.streaming import orders as so
 from orderlake.streaming.sinks import append_batch, read_appended
@@ -118,3 +119,23 @@ def test_csv_drops_match_columns_by_name_and_survive_a_restart(spark, tmp_dir):
     assert run() == [*want, ("e", "shipped", "2017-11-24")]
     rejects = so.read_rejects(spark, f"{tmp_dir}/rejects").collect()
     assert [(os.path.basename(r["file"]), r["missing_columns"]) for r in rejects] == [("no status.csv", "order_status")]
+
+
+def test_several_tasks_share_a_large_csv_drop(spark, tmp_dir):
+    columns = list(RAW_ORDER_COLUMNS)
+    made_up = {"order_purchase_timestamp": "2017-11-24 10:00:00"}
+    plain = [{**made_up, "order_id": f"order {i}", "order_status": '"so-called ""sent"""'} for i in range(3000)]
+    _drop(tmp_dir, "plain.csv", columns, *plain)
+    _drop(tmp_dir, "spanning.csv", columns, *plain, {**made_up, "order_id": "last", "order_status": '"two\nlines"'})
+    layouts = csv_layouts(spark, [f"{tmp_dir}/plain.csv", f"{tmp_dir}/spanning.csv"])
+    assert {broken: [os.path.basename(f) for f in files] for (_, broken), files in layouts.items()} == {False: ["plain.csv"], True: ["spanning.csv"]}
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        rows = {broken: so._read_by_header(spark, {(names, broken): files}, SOURCE_SCHEMAS["shop_orders"]) for (names, broken), files in layouts.items()}
+        assert rows[False].rdd.getNumPartitions() > 5
+        want = [(r["order_id"], 'so-called "sent"') for r in plain]
+        assert sorted(map(tuple, rows[False].select("order_id", "order_status").collect())) == sorted(want)
+        assert sorted(map(tuple, rows[True].select("order_id", "order_status").collect())) == sorted([*want, ("last", "two\nlines")])
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
