@@ -2,6 +2,7 @@
 
 import os
 import random
+from array import array
 
 import sentencepiece
 from tokenizers import normalizers
@@ -36,6 +37,17 @@ def test_whole_texts_are_compared():
     assert (same, back) == ([True, True, False], [True, True, False])
 
 
+def test_only_odd_ids_need_the_library_to_decode():
+    codec = piece_codec.__wrapped__(PATH)
+    usual = codec.encode(made_up(500))
+    # Control pieces, lone bytes and broken characters, made up for this test.
+    odd = [array("I", [i, 300, i]) for i in range(300)]
+    want = [codec._whole.decode_batch([x.tolist() for x in ids], skip_special_tokens=False) for ids in (usual, odd)]
+    assert codec.decode(odd) == want[1]
+    codec._whole = None
+    assert codec.decode(usual) == want[0]
+
+
 def test_model_file_is_read_whole():
     original = sentencepiece.SentencePieceProcessor(model_file=PATH)
     with open(PATH, "rb") as file:
