@@ -6,10 +6,12 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from orderlake.llm.packing import best_fit, pack_documents
+from orderlake.llm.tokens import LETTERS, MARKS, WordEncoder
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
@@ -56,3 +58,15 @@ def test_packed_ids_round_trip(spark):
         ids = tokenizer.encode(text or "", add_special_tokens=False).ids + [0]
         assert found[i] == ids * (2 if i == 403 else 1)
     assert pack_documents(docs.limit(0), PATH).count() == 0
+
+
+def test_words_are_remembered_once_for_all_their_forms():
+    encoder, tokenizer = WordEncoder(PATH), Tokenizer.from_file(PATH)
+    texts = ["Word word\tWORD, (word) word!", "", " \n", "word! WoRd"]
+    texts += [f"{a}b{a} B{a}{mark} {mark}{a}" for a in LETTERS for mark in MARKS]
+    for _ in range(2):
+        found = [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(pa.array(texts))]
+        assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    encoder.clear()
+    encoder.encode(pa.array(["Word word\tWORD, word!"]))
+    assert sorted(encoder._ids) == ["", "!", ",", "word"]
