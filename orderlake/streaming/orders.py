@@ -29,6 +29,7 @@ from orderlake.streaming.sinks import append_batch, keep_batch, touched_keys, up
 
 BUCKETS = 64
 BUCKET_COLUMN = "bucket"
+MONTH_COLUMN = "month"
 
 
 def _bucket(col: str, buckets: int = BUCKETS):
@@ -199,17 +200,23 @@ def daily_review_scores(reviews_stream: DataFrame) -> DataFrame:
 
 
 def start_review_scores_daily(reviews_stream: DataFrame, table: str, checkpoint: str, available_now: bool = True):
-    target = LakeTable(table, partition_col="day")
+    """Maintain the daily review scores. A day is just one row, so a file holds all days of a month."""
+    target = LakeTable(table, partition_col=MONTH_COLUMN)
+
+    def merge(days: DataFrame) -> DataFrame:
+        months = days.repartition(MONTH_COLUMN)
+        return keep_first(months, [MONTH_COLUMN, "day"], order=["reviews"], descending=["reviews"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        upsert_partitions(batch, target, lambda r: keep_first(r, ["day"], order=["reviews"], descending=["reviews"]))
+        upsert_partitions(batch.withColumn(MONTH_COLUMN, F.substring("day", 1, 7)), target, merge)
 
     w = daily_review_scores(reviews_stream).writeStream.outputMode("update").foreachBatch(write)
     return trigger(w.option("checkpointLocation", checkpoint), available_now).start()
 
 
 def read_review_scores_daily(spark: SparkSession, table: str) -> DataFrame:
-    df = _scan_or_empty(spark, LakeTable(table, partition_col="day"), "reviews bigint, score_sum bigint, day string")
+    target = LakeTable(table, partition_col=MONTH_COLUMN)
+    df = _scan_or_empty(spark, target, "day string, reviews bigint, score_sum bigint, month string")
     return df.select("day", "reviews", (F.col("score_sum") / F.col("reviews")).alias("avg_score"))
 
 

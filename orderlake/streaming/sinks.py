@@ -16,8 +16,10 @@ exactly-once results:
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,6 +53,20 @@ def keep_batch(df: DataFrame, path: str, batch_id: int) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(own)
 
 
+@contextmanager
+def kept_on_disk(batch: DataFrame) -> Iterator[DataFrame]:
+    """Compute a micro-batch once for all the writes and reads inside the block.
+
+    Otherwise each of them reads the stream's source again and repeats the updates of its state.
+    The rows wait on the executors' disks, so a large batch takes none of their memory.
+    """
+    batch.persist(StorageLevel.DISK_ONLY)
+    try:
+        yield batch
+    finally:
+        batch.unpersist()
+
+
 def touched_keys(df: DataFrame, col: str) -> list[str]:
     """Distinct partition values present in one micro-batch (bounded by the batch's days or buckets)."""
     return sorted(str(r[0]) for r in df.select(col).distinct().collect() if r[0] is not None)
@@ -68,13 +84,14 @@ def upsert_partitions(
     batch twice gives the same rows). Partitions left empty are cleared.
     """
     spark = batch.sparkSession
-    keys = touched_keys(batch, table.partition_col)
-    if not keys:
-        return []
-    rows = batch
-    if set(keys) & set(stored_days(spark, table)):
-        stored = table_scan(spark, table).where(F.col(table.partition_col).isin(keys))
-        rows = stored.select(*batch.columns).unionByName(batch)
-    # Cut the lineage to the partitions being replaced before overwriting them.
-    merged = merge(rows).checkpoint(eager=True)
+    with kept_on_disk(batch):
+        keys = touched_keys(batch, table.partition_col)
+        if not keys:
+            return []
+        rows = batch
+        if set(keys) & set(stored_days(spark, table)):
+            stored = table_scan(spark, table).where(F.col(table.partition_col).isin(keys))
+            rows = stored.select(*batch.columns).unionByName(batch)
+        # Cut the lineage to the partitions being replaced before overwriting them.
+        merged = merge(rows).checkpoint(eager=True)
     return replace_partitions(merged, table, keys, clear_missing=True)

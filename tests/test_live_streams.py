@@ -4,17 +4,20 @@ All rows are made up.
 """
 
 import datetime as dt
+import glob
 import os
 from collections import defaultdict
 
 from helpers import assert_same_rows
+from orderlake.operators.dedup import distinct_rows
 from orderlake.plans.changes import apply_order_changes, winning_changes
 from orderlake.plans.layers import bronze_all_days, gold_daily_summary, silver_orders
 from orderlake.schemas import SOURCE_SCHEMAS
-from orderlake.sources.lake import lake_layout, table_scan
+from orderlake.sources.lake import LakeTable, lake_layout, table_scan
 from orderlake.streaming import orders as so
 from orderlake.streaming.alerts import read_late_alerts, sent_alerts, start_late_delivery_alerts
 from orderlake.streaming.live import start_live_layers
+from orderlake.streaming.sinks import upsert_partitions
 
 
 def _arrive(spark, folder, table, rows):
@@ -118,3 +121,26 @@ def test_review_scores_ignore_copies(spark, tmp_dir):
         _arrive(spark, feed, "order_reviews", rows)
         so.start_review_scores_daily(_stream(spark, feed, "order_reviews"), out, f"{tmp_dir}/ckpt").awaitTermination()
     assert [tuple(r) for r in so.read_review_scores_daily(spark, out).collect()] == [("2017-02-01", 3, 8 / 3)]
+
+
+def test_review_scores_keep_the_days_of_a_month_in_one_file(spark, tmp_dir):
+    feed, out = f"{tmp_dir}/feed", f"{tmp_dir}/scores"
+    batches = [
+        [("r1", "o", 5, "2017-02-01"), ("r2", "o", 2, "2017-02-02 10:00:00"), ("r3", "o", 3, "2017-03-01"), (None, None, 1, "2017-02-03")],
+        # A late review of a stored day, a new day of a stored month, copies, and rows without a readable day.
+        [("r4", "o", 4, "2017-02-01"), ("r5", "o", 1, "2017-02-28"), ("r1", "o", 5, "2017-02-01"), (None, None, 1, "2017-02-03"), ("r6", "o", 1, "soon"), ("r7", "o", 1, None)],
+    ]
+    for rows in batches:
+        names = ("review_id", "order_id", "review_score", "review_creation_date")
+        _arrive(spark, feed, "order_reviews", [dict(zip(names, row)) for row in rows])
+        so.start_review_scores_daily(_stream(spark, feed, "order_reviews"), out, f"{tmp_dir}/ckpt").awaitTermination()
+    got = sorted(tuple(r) for r in so.read_review_scores_daily(spark, out).collect())
+    assert got == [("2017-02-01", 2, 4.5), ("2017-02-02", 1, 2.0), ("2017-02-03", 1, 1.0), ("2017-02-28", 1, 1.0), ("2017-03-01", 1, 3.0)]
+    assert len(glob.glob(f"{out}/*/part-*")) == 2
+
+
+def test_an_upsert_computes_its_batch_once(spark, tmp_dir):
+    computed = spark.sparkContext.accumulator(0)
+    rows = spark.sparkContext.parallelize([("a", "x"), ("b", "x"), ("c", "y")]).map(lambda row: computed.add(1) or row)
+    upsert_partitions(spark.createDataFrame(rows, "name string, bucket string"), LakeTable(f"{tmp_dir}/names", partition_col="bucket"), distinct_rows)
+    assert computed.value == 3
