@@ -12,7 +12,7 @@ from orderlake.plans.layers import parse_timestamps
 from orderlake.schemas import RAW_ORDER_COLUMNS
 from orderlake.sources.lake import lake_layout
 from orderlake.streaming.orders import best_rows, keep_candidates, stamped, store_days, trigger
-from orderlake.streaming.sinks import append_batch, keep_batch, touched_keys
+from orderlake.streaming.sinks import append_batch, keep_batch, kept_on_disk, touched_keys
 
 
 def start_live_layers(
@@ -31,13 +31,13 @@ def start_live_layers(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        placed = stamped(batch.where("placed IS NOT NULL").select("placed.*")).select(*RAW_ORDER_COLUMNS, DAY_COLUMN)
-        append_batch(placed, layout["bronze"].path, batch_id)
-        new = keep_candidates(placed, candidates, batch_id)
-        sent = keep_batch(newest_changes(batch.where("changed IS NOT NULL").select("changed.*")), feed, batch_id)
+        with kept_on_disk(batch):
+            placed = stamped(batch.where("placed IS NOT NULL").select("placed.*")).select(*RAW_ORDER_COLUMNS, DAY_COLUMN)
+            append_batch(placed, layout["bronze"].path, batch_id)
+            new = keep_candidates(placed, candidates, batch_id)
+            sent = keep_batch(newest_changes(batch.where("changed IS NOT NULL").select("changed.*")), feed, batch_id)
         placed_so_far = spark.read.schema(new.schema).parquet(candidates)
-        changed = changed_days(placed_so_far, sent)
-        days = sorted({*touched_keys(new, DAY_COLUMN), *touched_keys(changed, DAY_COLUMN)})
+        days = touched_keys(new.select(DAY_COLUMN).unionByName(changed_days(placed_so_far, sent)), DAY_COLUMN)
         if not days:
             return
         rows = placed_so_far.where(F.col(DAY_COLUMN).isin(days))
