@@ -25,7 +25,7 @@ from orderlake.plans.layers import gold_daily_summary, parse_timestamps
 from orderlake.schemas import RAW_ORDER_COLUMNS, SOURCE_SCHEMAS
 from orderlake.sources.files import csv_layouts, csv_scan
 from orderlake.sources.lake import BATCH_COLUMN, LakeTable, lake_layout, partition_scan, replace_partitions, table_exists, table_scan
-from orderlake.streaming.sinks import append_batch, keep_batch, touched_keys, upsert_partitions
+from orderlake.streaming.sinks import append_batch, keep_batch, kept_on_disk, touched_keys, upsert_partitions
 
 BUCKETS = 64
 BUCKET_COLUMN = "bucket"
@@ -208,7 +208,8 @@ def start_review_scores_daily(reviews_stream: DataFrame, table: str, checkpoint:
         return keep_first(months, [MONTH_COLUMN, "day"], order=["reviews"], descending=["reviews"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        upsert_partitions(batch.withColumn(MONTH_COLUMN, F.substring("day", 1, 7)), target, merge)
+        with kept_on_disk(batch.withColumn(MONTH_COLUMN, F.substring("day", 1, 7))) as days:
+            upsert_partitions(days, target, merge)
 
     w = daily_review_scores(reviews_stream).writeStream.outputMode("update").foreachBatch(write)
     return trigger(w.option("checkpointLocation", checkpoint), available_now).start()

@@ -57,8 +57,8 @@ def keep_batch(df: DataFrame, path: str, batch_id: int) -> DataFrame:
 def kept_on_disk(batch: DataFrame) -> Iterator[DataFrame]:
     """Compute a micro-batch once for all the writes and reads inside the block.
 
-    Otherwise each of them reads the stream's source again and repeats the updates of its state.
-    The rows wait on the executors' disks, so a large batch takes none of their memory.
+    This pays for small results of a stream with state, since each use would update the state again.
+    The rows wait on the executors' disks and take none of their memory.
     """
     batch.persist(StorageLevel.DISK_ONLY)
     try:
@@ -84,14 +84,13 @@ def upsert_partitions(
     batch twice gives the same rows). Partitions left empty are cleared.
     """
     spark = batch.sparkSession
-    with kept_on_disk(batch):
-        keys = touched_keys(batch, table.partition_col)
-        if not keys:
-            return []
-        rows = batch
-        if set(keys) & set(stored_days(spark, table)):
-            stored = table_scan(spark, table).where(F.col(table.partition_col).isin(keys))
-            rows = stored.select(*batch.columns).unionByName(batch)
-        # Cut the lineage to the partitions being replaced before overwriting them.
-        merged = merge(rows).checkpoint(eager=True)
+    keys = touched_keys(batch, table.partition_col)
+    if not keys:
+        return []
+    rows = batch
+    if set(keys) & set(stored_days(spark, table)):
+        stored = table_scan(spark, table).where(F.col(table.partition_col).isin(keys))
+        rows = stored.select(*batch.columns).unionByName(batch)
+    # Cut the lineage to the partitions being replaced before overwriting them.
+    merged = merge(rows).checkpoint(eager=True)
     return replace_partitions(merged, table, keys, clear_missing=True)

@@ -17,7 +17,7 @@ from orderlake.sources.lake import LakeTable, lake_layout, table_scan
 from orderlake.streaming import orders as so
 from orderlake.streaming.alerts import read_late_alerts, sent_alerts, start_late_delivery_alerts
 from orderlake.streaming.live import start_live_layers
-from orderlake.streaming.sinks import upsert_partitions
+from orderlake.streaming.sinks import kept_on_disk, upsert_partitions
 
 
 def _arrive(spark, folder, table, rows):
@@ -139,8 +139,9 @@ def test_review_scores_keep_the_days_of_a_month_in_one_file(spark, tmp_dir):
     assert len(glob.glob(f"{out}/*/part-*")) == 2
 
 
-def test_an_upsert_computes_its_batch_once(spark, tmp_dir):
+def test_an_upsert_computes_a_kept_batch_once(spark, tmp_dir):
     computed = spark.sparkContext.accumulator(0)
     rows = spark.sparkContext.parallelize([("a", "x"), ("b", "x"), ("c", "y")]).map(lambda row: computed.add(1) or row)
-    upsert_partitions(spark.createDataFrame(rows, "name string, bucket string"), LakeTable(f"{tmp_dir}/names", partition_col="bucket"), distinct_rows)
+    with kept_on_disk(spark.createDataFrame(rows, "name string, bucket string")) as batch:
+        upsert_partitions(batch, LakeTable(f"{tmp_dir}/names", partition_col="bucket"), distinct_rows)
     assert computed.value == 3
